@@ -80,3 +80,81 @@ def sync_columns(target: DataFrame, batch_schema: T.StructType) -> DataFrame:
 def delete_insert_synced(target: DataFrame, batch: DataFrame, keys: Sequence[str] = GRAIN) -> DataFrame:
     """Delete-insert where the result takes exactly the batch's columns and types."""
     return delete_insert(sync_columns(target, batch.schema), batch, keys)
+
+
+def replay_daily(
+    gold: DataFrame,
+    silver: DataFrame,
+    first_day: dt.date,
+    last_day: dt.date,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Gold after replaying the daily delete-insert load for every day of ``[first_day, last_day]``.
+
+    Day ``d`` sees the silver rows written before ``d + 1`` 00:00 UTC and
+    uses the cutoff of the gold it starts from.  Instead of running the load
+    once per day (each run rewriting the table), the replay is solved in one
+    pass:
+
+    * gold's latest date only grows, and after day ``d`` it is the larger of
+      the starting latest date and the latest snapshot date written by then,
+      so every day's cutoff follows from one small aggregate per write day;
+    * cutoffs never decrease, so the last day whose cutoff admits a snapshot
+      date ``x`` is a step function ``last(x)``, looked up by a join against
+      at most one interval per replayed day (a broadcast bounded by the range);
+    * a key's final rows are those of the last day that loads it: the silver
+      rows of the key written by ``last(x)``; keys never loaded keep their
+      starting gold rows, and rows with a null coin are inserted once per day
+      that loads them, as delete-insert never matches them.
+
+    ``silver`` holds ``coin_id, as_of_date, ingested_at`` and the measures.
+    """
+    spark = gold.sparkSession
+    cols = list(gold.columns)
+    if last_day < first_day:
+        return gold
+    start = gold.agg(F.max("as_of_date").alias("m")).first()["m"] or EMPTY_TABLE_DATE
+    written_day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
+    per_day = (
+        silver.where(F.col("as_of_date").isNotNull() & F.col("ingested_at").isNotNull())
+        .select(written_day.alias("d"), "as_of_date")
+        .where(F.col("d") <= F.lit(last_day))
+        .groupBy("d")
+        .agg(F.max("as_of_date").alias("m"))
+        .collect()
+    )
+    latest_by_day = sorted((r["d"], r["m"]) for r in per_day)
+    cutoffs: list[tuple[dt.date, dt.date]] = []
+    latest, i, written_max = start, 0, None
+    day = first_day
+    while day <= last_day:
+        cutoffs.append((day, latest - dt.timedelta(days=lookback_days)))
+        while i < len(latest_by_day) and latest_by_day[i][0] <= day:
+            written_max = latest_by_day[i][1] if written_max is None else max(written_max, latest_by_day[i][1])
+            i += 1
+        if written_max is not None:
+            latest = max(latest, written_max)
+        day += dt.timedelta(days=1)
+    # step function: snapshot dates in [lo, hi) are last admitted on day ``last``
+    steps: list[tuple[dt.date, dt.date | None, dt.date]] = []
+    for d, c in cutoffs:
+        if steps and steps[-1][0] == c:
+            steps[-1] = (c, None, d)
+        else:
+            if steps:
+                steps[-1] = (steps[-1][0], c, steps[-1][2])
+            steps.append((c, None, d))
+    intervals = spark.createDataFrame(steps, "lo date, hi date, last date")
+    x = F.col("as_of_date")
+    admitted = silver.join(
+        F.broadcast(intervals), on=(x >= F.col("lo")) & (F.col("hi").isNull() | (x < F.col("hi"))), how="inner"
+    )
+    since = F.greatest(F.lit(first_day), written_day)
+    loaded = admitted.where(written_day <= F.col("last"))
+    keyed = loaded.where(F.col("coin_id").isNotNull()).select(*cols)
+    repeated = loaded.where(F.col("coin_id").isNull()).select(
+        *cols, (F.datediff("last", since) + 1).alias("times")
+    )
+    repeated = repeated.select(F.explode(F.array_repeat(F.struct(*cols), F.col("times"))).alias("r")).select("r.*")
+    survivors = gold.join(keyed.select(*GRAIN).distinct(), on=list(GRAIN), how="left_anti")
+    return survivors.unionByName(keyed).unionByName(repeated)

@@ -43,10 +43,15 @@ def silver_segments_present(files: DataFrame) -> DataFrame:
 
 def completeness(runs: DataFrame, plan: DataFrame, landed: DataFrame, files: DataFrame) -> DataFrame:
     """Per run: expected dates, dates found in bronze and in silver, verdict and date range."""
+    return completeness_of(runs, plan, bronze_segments_present(landed), silver_segments_present(files))
+
+
+def completeness_of(runs: DataFrame, plan: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """As ``completeness``, given the ``coin, day`` texts present in each layer."""
     planned = plan.select("run_id", "coin_id", "as_of_date").distinct()
     keyed = planned.select("run_id", "as_of_date", F.col("coin_id").alias("coin"), day_text("as_of_date").alias("day"))
-    b = bronze_segments_present(landed).withColumn("in_bronze", F.lit(True))
-    s = silver_segments_present(files).withColumn("in_silver", F.lit(True))
+    b = bronze.select("coin", "day").distinct().withColumn("in_bronze", F.lit(True))
+    s = silver.select("coin", "day").distinct().withColumn("in_silver", F.lit(True))
     found = keyed.join(b, on=["coin", "day"], how="left").join(s, on=["coin", "day"], how="left")
     # run ids are unique and a run plans one coin, so each planned date is one row here
     per_run = found.groupBy("run_id").agg(

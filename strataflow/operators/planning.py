@@ -70,12 +70,17 @@ def batch_dates(plan: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     )
 
 
-def request_urls(plan: DataFrame, base_url: str) -> DataFrame:
-    """The API request of each plan row: history URL of the coin and the day parameter."""
+def request_columns(base_url: str) -> list[Column]:
+    """``url`` (history endpoint of the row's coin, trailing slashes of the host removed) and ``date_param``."""
     prefix, suffix = HISTORY_ENDPOINT.split("{coin}")
     host = base_url.rstrip("/")
     url = F.concat(F.lit(host + prefix), F.col("coin_id"), F.lit(suffix))
-    return plan.select("run_id", "position", url.alias("url"), day_text("as_of_date").alias("date_param"))
+    return [url.alias("url"), day_text("as_of_date").alias("date_param")]
+
+
+def request_urls(plan: DataFrame, base_url: str) -> DataFrame:
+    """The API request of each plan row: history URL of the coin and the day parameter."""
+    return plan.select("run_id", "position", *request_columns(base_url))
 
 
 def partition_paths(plan: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDF so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,7 +77,7 @@ def top_level_member(text: str, name: str) -> str | None:
     return found
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _market_data_text(bodies: pd.Series) -> pd.Series:
     return bodies.map(lambda s: None if s is None else top_level_member(s, "market_data"))
 

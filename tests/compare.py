@@ -61,3 +61,14 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool
 def spark_rows(df) -> pd.DataFrame:
     """Collect a Spark DataFrame as pandas with dates as ``datetime.date`` objects."""
     return pd.DataFrame([r.asDict(recursive=True).values() for r in df.collect()], columns=df.columns)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()

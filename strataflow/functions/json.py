@@ -14,7 +14,7 @@ else gives null instead of an error under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The three measures: output column and the member of ``market_data`` holding its ``usd`` leaf.
@@ -46,6 +46,28 @@ def parse_document(body: Column | str) -> Column:
     )
 
 
+def with_document(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``is_empty, valid, market_data`` parsed from ``body``.
+
+    The body is parsed once: the parse is its own projection, and the flags
+    and text are read from its result in the next one (Spark keeps the two
+    apart because the parse is referenced twice and is not cheap).
+    """
+    b = F.col(body)
+    docs = df.select(
+        *keep,
+        (b == F.lit("")).alias("is_empty"),
+        F.from_json(F.concat(F.lit("["), b, F.lit("]")), _DOCUMENT).alias("_docs"),
+    )
+    valid = F.coalesce(F.size("_docs") == 1, F.lit(False))
+    return docs.select(
+        *keep,
+        "is_empty",
+        valid.alias("valid"),
+        F.when(valid, F.col("_docs").getItem(0).getField("market_data")).alias("market_data"),
+    )
+
+
 def measures_from_market_data(market_data: Column | str) -> list[Column]:
     """The three USD measures as doubles, aliased ``price_usd``, ``market_cap_usd``, ``volume_usd``."""
     md = F.col(market_data) if isinstance(market_data, str) else market_data
@@ -56,6 +78,16 @@ def measures_from_market_data(market_data: Column | str) -> list[Column]:
     ]
 
 
+def with_measures(df: DataFrame, market_data: str = "market_data") -> DataFrame:
+    """``df`` plus ``price_usd, market_cap_usd, volume_usd``, parsing the ``market_data`` text once."""
+    cols = df.columns
+    step = df.select(*cols, F.from_json(F.col(market_data), _MARKET_DATA).alias("_leaves"))
+    return step.select(
+        *cols,
+        *[F.col("_leaves").getField(member).getField("usd").try_cast("double").alias(name) for name, member in MEASURES],
+    )
+
+
 def is_object_text(text: Column | str) -> Column:
     """True when a JSON text is an object (used to tell a ``market_data`` object from a scalar)."""
     t = F.col(text) if isinstance(text, str) else text

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataflow.functions.json import parse_document
+from strataflow.functions.json import with_document
 
 _ORDER = ("landed_at", "landing_id")
 
@@ -26,15 +26,7 @@ def landing_facts(landed: DataFrame) -> DataFrame:
     several KB) never cross the network: only the flags and the ``market_data``
     text travel on.
     """
-    doc = parse_document("body")
-    return landed.select(
-        "object_key",
-        "landed_at",
-        "landing_id",
-        doc.getField("is_empty").alias("is_empty"),
-        doc.getField("valid").alias("valid"),
-        doc.getField("market_data").alias("market_data"),
-    )
+    return with_document(landed, "body", keep=("object_key", "landed_at", "landing_id"))
 
 
 def latest_per_key(df: DataFrame, key: str = "object_key", payload: tuple[str, ...] = ()) -> DataFrame:

@@ -78,29 +78,46 @@ def below_minimum(df: DataFrame, column: str, minimum: float = 0.0) -> DataFrame
 
 
 def audit(df: DataFrame, table: str, checks: Iterable[Check]) -> DataFrame:
-    """Run ``checks`` over ``df`` and report ``table, check, column, failures, passed``."""
+    """Run ``checks`` over ``df`` and report ``table, check, column, failures, passed``.
+
+    With a uniqueness check, everything is computed in one pass: rows are
+    grouped by the unique keys with partial aggregation (per-group row count
+    and per-check failure counts), and one global aggregate then sums the
+    failures and counts the keys seen more than once.  ``df`` is scanned once
+    and shuffled once, on the keys.
+    """
     checks = list(checks)
     row_checks = [c for c in checks if c.kind != "unique"]
-    parts: list[DataFrame] = []
-    if row_checks:
-        counts = df.agg(*[F.count_if(c.failing()).alias(f"f{i}") for i, c in enumerate(row_checks)])
-        entries = ", ".join(
-            f"'{c.kind}', '{c.column}', f{i}" for i, c in enumerate(row_checks)
+    uniques = [c for c in checks if c.kind == "unique"]
+    names = [f"f{i}" for i in range(len(row_checks))]
+    failing = [F.count_if(c.failing()).alias(n) for c, n in zip(row_checks, names)]
+    if uniques:
+        first = uniques[0]
+        present = F.lit(True)
+        for k in first.keys:
+            present = present & F.col(k).isNotNull()
+        groups = df.groupBy(*first.keys).agg(F.count(F.lit(1)).alias("_rows"), *failing)
+        totals = groups.agg(
+            *[F.sum(n).alias(n) for n in names],
+            F.count_if(present & (F.col("_rows") > 1)).alias("u0"),
+        )
+    else:
+        totals = df.agg(*failing)
+    entries = [f"'{c.kind}', '{c.column}', {n}" for c, n in zip(row_checks, names)]
+    if uniques:
+        entries.append(f"'unique', '{uniques[0].column}', u0")
+    report = totals.select(F.expr(f"stack({len(entries)}, {', '.join(entries)}) as (check, column, failures)"))
+    for c in uniques[1:]:
+        dups = duplicate_keys(df, c.keys).agg(F.count(F.lit(1)).alias("failures"))
+        report = report.unionByName(
+            dups.select(F.lit("unique").alias("check"), F.lit(c.column).alias("column"), "failures")
         )
-        parts.append(counts.select(F.expr(f"stack({len(row_checks)}, {entries}) as (check, column, failures)")))
-    for c in checks:
-        if c.kind == "unique":
-            dups = duplicate_keys(df, c.keys).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(dups.select(F.lit("unique").alias("check"), F.lit(c.column).alias("column"), "failures"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
     return report.select(
         F.lit(table).alias("table"),
         "check",
         "column",
-        F.col("failures").cast("long").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+        (F.coalesce(F.col("failures"), F.lit(0)) == 0).alias("passed"),
     )
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataflow.functions.json import measures_from_market_data
+from strataflow.functions.json import with_measures
 from strataflow.functions.paths import coin_segment, date_segment, iso_day
 
 MEASURE_COLUMNS = ("price_usd", "market_cap_usd", "volume_usd")
@@ -45,11 +45,11 @@ def typed_rows(current: DataFrame, *extra: str) -> DataFrame:
     Gives ``coin_id, as_of_date, price_usd, market_cap_usd, volume_usd, payload``
     after any ``extra`` columns kept from the input.
     """
-    return current.select(
+    return with_measures(current).select(
         *extra,
         coin_segment("object_key").alias("coin_id"),
         iso_day(date_segment("object_key")).alias("as_of_date"),
-        *measures_from_market_data("market_data"),
+        *MEASURE_COLUMNS,
         F.col("market_data").alias("payload"),
     )
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataflow.functions.json import measures_from_market_data, parse_document
+from strataflow.functions.json import with_document, with_measures
 from strataflow.functions.json_text import exact_market_data
 from strataflow.functions.paths import coin_segment, date_segment, iso_day, utc_day_start_micros
 from strataflow.operators import current, quality, stages
@@ -214,10 +214,8 @@ FROM (SELECT DISTINCT object_key FROM landed_objects)
 
 def usd_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three USD measures of every landing (not only current ones)."""
-    landed = tables.landed_objects(spark, tables_dir)
-    doc = parse_document("body")
-    parsed = landed.select("landing_id", doc.getField("market_data").alias("market_data"))
-    measures = parsed.select("landing_id", *measures_from_market_data("market_data"))
+    parsed = with_document(tables.landed_objects(spark, tables_dir), "body", keep=("landing_id",))
+    measures = with_measures(parsed).select("landing_id", "price_usd", "market_cap_usd", "volume_usd")
     # copies of a landing are identical rows, so any one of them will do
     return measures.dropDuplicates(["landing_id"])
 
@@ -236,11 +234,9 @@ FROM (SELECT DISTINCT landing_id, body FROM landed_objects)
 
 def market_data_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``market_data`` subtree of every landing exactly as written, for audit."""
-    landed = tables.landed_objects(spark, tables_dir)
-    doc = parse_document("body")
-    checked = landed.select("landing_id", "body", doc.getField("market_data").isNotNull().alias("has_md"))
-    # only bodies known to be valid and to hold the member reach the Python scanner
-    payload = checked.select("landing_id", exact_market_data("body", "has_md").alias("payload"))
+    parsed = with_document(tables.landed_objects(spark, tables_dir), "body", keep=("landing_id", "body"))
+    # the scanner's text is used only for bodies known to be valid and to hold the member
+    payload = parsed.select("landing_id", exact_market_data("body", F.col("market_data").isNotNull()).alias("payload"))
     return payload.dropDuplicates(["landing_id"])
 
 

@@ -71,28 +71,24 @@ def presence_and_match(
     """Per key in either layer: ``in_bronze``, ``in_silver`` and ``price_match``.
 
     ``price_match`` is null unless both layers hold the key; then it tells
-    whether some silver value equals a bronze value (null equal to null).
+    whether some silver value equals a bronze value (null equal to null, NaN
+    to NaN).  Both layers are tagged and unioned, grouped once by key and
+    value (grouping compares values exactly that way) and once by key.
     """
-    b = bronze.where(_present(keys)).select(*keys, F.col(value).alias("bv")).distinct()
-    s = silver.where(_present(keys)).select(*keys, F.col(value).alias("sv")).distinct()
-    b_keys = b.groupBy(*keys).agg(F.lit(True).alias("in_bronze"))
-    s_keys = s.groupBy(*keys).agg(F.lit(True).alias("in_silver"))
-    matched = (
-        b.join(s, on=[*keys], how="inner")
-        .where(F.col("bv").eqNullSafe(F.col("sv")))
-        .select(*keys)
-        .distinct()
-        .withColumn("matched", F.lit(True))
+    tagged = [
+        df.where(_present(keys)).select(*keys, F.col(value).alias("v"), F.lit(b).alias("b"), F.lit(not b).alias("s"))
+        for df, b in ((bronze, True), (silver, False))
+    ]
+    per_value = tagged[0].unionByName(tagged[1]).groupBy(*keys, "v").agg(
+        F.max("b").alias("b"), F.max("s").alias("s")
     )
-    both = b_keys.join(s_keys, on=list(keys), how="full").join(matched, on=list(keys), how="left")
-    in_b = F.coalesce(F.col("in_bronze"), F.lit(False))
-    in_s = F.coalesce(F.col("in_silver"), F.lit(False))
-    return both.select(
-        *keys,
-        in_b.alias("in_bronze"),
-        in_s.alias("in_silver"),
-        F.when(in_b & in_s, F.coalesce(F.col("matched"), F.lit(False))).alias("price_match"),
+    per_key = per_value.groupBy(*keys).agg(
+        F.max("b").alias("in_bronze"),
+        F.max("s").alias("in_silver"),
+        F.max(F.col("b") & F.col("s")).alias("matched"),
     )
+    both = F.col("in_bronze") & F.col("in_silver")
+    return per_key.select(*keys, "in_bronze", "in_silver", F.when(both, F.col("matched")).alias("price_match"))
 
 
 def below_zero_counts(df: DataFrame, layer: str, columns: Sequence[str] = MEASURES) -> DataFrame:

@@ -54,12 +54,18 @@ def with_document(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ())
     apart because the parse is referenced twice and is not cheap).
     """
     b = F.col(body)
+    wrapped = F.concat(F.lit("["), b, F.lit("]"))
     docs = df.select(
         *keep,
         (b == F.lit("")).alias("is_empty"),
-        F.from_json(F.concat(F.lit("["), b, F.lit("]")), _DOCUMENT).alias("_docs"),
+        F.from_json(wrapped, _DOCUMENT).alias("_docs"),
+        b.alias("_body"),
     )
-    valid = F.coalesce(F.size("_docs") == 1, F.lit(False))
+    # A document that is valid JSON but not an object (an array, a number) fails
+    # the object schema; only those rare bodies are parsed a second time, as any value.
+    not_object = F.col("_docs").isNull() & ~F.ltrim(F.col("_body")).startswith("{")
+    any_value = F.when(not_object, F.size(F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit("]")), "array<string>")) == 1)
+    valid = F.coalesce(F.size("_docs") == 1, any_value, F.lit(False))
     return docs.select(
         *keep,
         "is_empty",

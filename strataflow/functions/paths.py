@@ -71,3 +71,9 @@ def utc_day_of(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def shift_and_clamp_date(day: Column | str, days_back: Column | int = 0, cap: Column | None = None) -> Column:
+    """``day`` minus ``days_back`` days, no later than ``cap`` (``least`` ignores a null cap)."""
+    shifted = F.date_sub(_col(day), days_back if isinstance(days_back, Column) else F.lit(days_back))
+    return shifted if cap is None else F.least(shifted, cap)

@@ -12,7 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataflow.functions.paths import bronze_object_key, day_text, silver_partition_prefix, utc_day_of
+from strataflow.functions.paths import (
+    bronze_object_key,
+    day_text,
+    shift_and_clamp_date,
+    silver_partition_prefix,
+    utc_day_of,
+)
 
 DEFAULT_BACKFILL_DAYS = 30
 DEFAULT_BATCH_SIZE = 20
@@ -46,7 +52,7 @@ def plan_dates(runs: DataFrame, today: dt.date | Column | None = None) -> DataFr
         backfill,
         F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>")),
     ).otherwise(F.array(F.lit(0)))
-    anchor = F.least(F.col("ds"), F.date_sub(_day(today), 1))
+    anchor = shift_and_clamp_date("ds", 0, F.date_sub(_day(today), 1))
     expanded = runs.select(
         "run_id",
         "coin_id",

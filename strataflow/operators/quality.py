@@ -72,9 +72,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def check_predicate(df: DataFrame, failing: Column) -> DataFrame:
+    """Whole rows for which the ``failing`` condition holds (a check written as a query)."""
+    return df.where(F.coalesce(failing, F.lit(False)))
+
+
 def below_minimum(df: DataFrame, column: str, minimum: float = 0.0) -> DataFrame:
     """Rows whose ``column`` is strictly below ``minimum`` (null and NaN pass)."""
-    return df.where(min_value(column, minimum).failing())
+    return check_predicate(df, min_value(column, minimum).failing())
 
 
 def audit(df: DataFrame, table: str, checks: Iterable[Check]) -> DataFrame:

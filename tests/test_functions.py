@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from strataflow.functions.json import measures_from_market_data, parse_document
+from strataflow.functions.json import parse_document, with_document, with_measures
 from strataflow.functions.json_text import top_level_member
 from strataflow.functions.paths import coin_segment, date_segment, grain_key, iso_day
 
@@ -29,15 +29,16 @@ BODIES = [
     ('{"market_data": {"current_price": {"eur": 1.0}, "market_cap": {"usd": " 7 "}}}', True, (None, 7.0, None)),
     ('{"market_data": {"current_price": 5, "market_cap": {"usd": 3}, "total_volume": {"usd": 4}}}',
      True, (None, 3.0, 4.0)),
+    ("[1, 2]", True, (None, None, None)),
+    (" 5 ", True, (None, None, None)),
+    ("nul", False, (None, None, None)),
+    ("[1] [2]", False, (None, None, None)),
 ]
 
 
 def test_parse_document_and_measures(spark):
     df = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)], "i int, body string")
-    doc = parse_document("body")
-    out = df.select("i", doc.alias("d")).select(
-        "i", "d.is_empty", "d.valid", *measures_from_market_data("d.market_data")
-    ).orderBy("i").collect()
+    out = with_measures(with_document(df, "body", keep=("i",))).orderBy("i").collect()
     for row, (body, valid, measures) in zip(out, BODIES):
         assert row["valid"] is valid, body
         assert row["is_empty"] is (body == "")

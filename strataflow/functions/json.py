@@ -92,9 +92,3 @@ def with_measures(df: DataFrame, market_data: str = "market_data") -> DataFrame:
         *cols,
         *[F.col("_leaves").getField(member).getField("usd").try_cast("double").alias(name) for name, member in MEASURES],
     )
-
-
-def is_object_text(text: Column | str) -> Column:
-    """True when a JSON text is an object (used to tell a ``market_data`` object from a scalar)."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.ltrim(t).startswith("{")

@@ -83,3 +83,25 @@ def per_file_writes(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+@contextmanager
+def listing_parallelism(spark: SparkSession) -> Iterator[None]:
+    """List a many-folder store with one listing task per core rather than per folder.
+
+    Stores keyed by partition folders (one per object key or per coin and
+    day) hold many small folders; Spark lists them with a distributed job
+    whose task count defaults to the number of folders (up to 10000), which
+    is mostly task overhead.  The listing happens when the DataFrame is
+    created, so only that call needs the setting.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strataflow.session import per_file_writes, write_tasks
+from strataflow.session import listing_parallelism, per_file_writes, write_tasks
 
 PARTITION_COLUMN = "as_of_date"
 SCHEMA = T.StructType(
@@ -41,14 +41,16 @@ def replace_partitions(rows: DataFrame, root: str) -> None:
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType = SCHEMA) -> DataFrame:
     """Read the table with a declared schema (``as_of_date`` comes from the directories)."""
-    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    with listing_parallelism(spark):
+        df = spark.read.schema(schema).option("basePath", root).parquet(root)
     cols = [f.name for f in schema.fields if f.name != PARTITION_COLUMN]
     return df.select(cols[0], PARTITION_COLUMN, *cols[1:])
 
 
 def schema_of(spark: SparkSession, root: str) -> T.StructType:
     """The stored schema as written (file columns from the footers, the date from the path)."""
-    return spark.read.option("basePath", root).parquet(root).schema
+    with listing_parallelism(spark):
+        return spark.read.option("basePath", root).parquet(root).schema
 
 
 def to_store_schema(columns: list[T.StructField]) -> T.StructType:
@@ -57,9 +59,5 @@ def to_store_schema(columns: list[T.StructField]) -> T.StructType:
     return T.StructType([*fields, T.StructField(PARTITION_COLUMN, T.DateType())])
 
 
-def select_table(df: DataFrame) -> DataFrame:
-    return df.select(*[c for c in df.columns])
-
-
 def with_date_last(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if c != PARTITION_COLUMN], F.col(PARTITION_COLUMN))

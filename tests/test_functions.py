@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from strataflow.functions.json import parse_document, with_document, with_measures
 from strataflow.functions.json_text import top_level_member

@@ -92,7 +92,9 @@ loaded AS (SELECT DISTINCT k.coin_id, k.as_of_date, k.object_key FROM k WHERE ru
 fresh AS (SELECT l.coin_id, l.as_of_date, t.price_usd, t.market_cap_usd, t.volume_usd
           FROM loaded l JOIN typed t USING (object_key)),
 old AS (SELECT *, regexp_extract(file_path, 'coin=([^/]*)', 1) AS pc,
-          TRY_CAST(regexp_extract(file_path, 'as_of_date=([^/]*)', 1) AS DATE) AS pd FROM silver_files)
+          CASE WHEN regexp_matches(regexp_extract(file_path, 'as_of_date=([^/]*)', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+               THEN TRY_CAST(regexp_extract(file_path, 'as_of_date=([^/]*)', 1) AS DATE) END AS pd
+        FROM silver_files)
 SELECT coalesce(coin_id, pc) AS coin_id, coalesce(as_of_date, pd) AS as_of_date, price_usd, market_cap_usd, volume_usd
 FROM old WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.coin_id = old.pc AND f.as_of_date = old.pd)
 UNION ALL SELECT * FROM fresh
@@ -101,11 +103,15 @@ UNION ALL SELECT * FROM fresh
     return con.execute(sql).df()
 
 
-def test_silver_partition_load(spark, tables_dir, con):
-    out = loads.silver_partition_load(spark, tables_dir)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_silver_partition_load(spark, scale):
+    from tests.conftest import duck
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    out = loads.silver_partition_load(spark, root)
     assert out.columns == ["coin_id", "as_of_date", "ingested_at", "price_usd", "market_cap_usd", "volume_usd"]
     actual = spark_rows(out.drop("ingested_at"))
-    assert_same_rows(actual, _expected_silver_load(spark, tables_dir, con))
+    assert_same_rows(actual, _expected_silver_load(spark, root, duck(root)))
 
 
 def test_silver_load_rerun_and_failed_runs(spark, tables_dir, layout):
@@ -144,10 +150,20 @@ def test_land_bronze_objects_round_trip_and_rerun(spark, tables_dir, tmp_path):
     assert all(again[k] == back[k] for k in want if k not in some)
 
 
-def test_coin_daily_prices(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_coin_daily_prices(spark, scale):
+    from tests.conftest import duck
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    check(loads.coin_daily_prices(spark, root), duck(root), loads.COIN_DAILY_PRICES_SQL, ordered=True)
+
+
+def test_gold_builds_on_odd_rows(spark, odd_dir):
     from tests.conftest import duck
 
-    check(loads.coin_daily_prices(spark, small_dir), duck(small_dir), loads.COIN_DAILY_PRICES_SQL, ordered=True)
+    con = duck(odd_dir)
+    check(loads.gold_full_build(spark, odd_dir), con, loads.GOLD_FULL_BUILD_SQL)
+    check(loads.gold_incremental_upsert(spark, odd_dir), con, loads.GOLD_INCREMENTAL_UPSERT_SQL)
 
 
 def _replay_by_hand(gold_rows, silver_rows, first, last, lookback=35):

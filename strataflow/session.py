@@ -54,17 +54,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/strataflow/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_tasks(spark: SparkSession) -> int:
-    """Number of tasks for writes that create one file per partition value.
-
-    Such writes are bound by per-file work, not bytes, so they are spread over
-    the configured shuffle parallelism instead of letting adaptive execution
-    coalesce small inputs into a single writing task.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 @contextmanager
 def per_file_writes(spark: SparkSession) -> Iterator[None]:
     """Keep a write's shuffle at full parallelism while it runs.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strataflow.session import listing_parallelism, per_file_writes, write_tasks
+from strataflow.session import listing_parallelism, per_file_writes
 
 PARTITION_COLUMN = "as_of_date"
 SCHEMA = T.StructType(
@@ -21,10 +21,9 @@ SCHEMA = T.StructType(
 
 
 def _writer(rows: DataFrame):
-    # Range-partitioning on (date, coin) gives each date one file or a few, and
-    # splits a date holding a large share of the rows across several tasks.
-    tasks = write_tasks(rows.sparkSession)
-    return rows.repartitionByRange(tasks, PARTITION_COLUMN, "coin_id").write.partitionBy(PARTITION_COLUMN)
+    # Rebalancing on the date gives each date one file, and adaptive execution
+    # splits a date holding a large share of the rows over several tasks.
+    return rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
 
 
 def replace_table(rows: DataFrame, root: str) -> None:

@@ -235,3 +235,20 @@ def test_schema_changes_are_reported(spark, layout):
     rows = sorted(tuple(r) for r in result.table.collect())
     assert rows == [("a", _d("2026-01-01"), 1, 1.0, None), ("b", _d("2026-01-02"), 2, 5.0, "x")]
     assert gold_store.schema_of(spark, layout.gold)["price_usd"].dataType.simpleString() == "bigint"
+
+
+def test_day_layout_gives_the_same_silver(spark, tables_dir, tmp_path):
+    from strataflow.operators import planning
+
+    plan = planning.plan_dates(tables.run_requests(spark, tables_dir))
+    landed = tables.landed_objects(spark, tables_dir)
+    now = dt.datetime(2026, 3, 1, 12, 0)
+    results = []
+    for by_day in (False, True):
+        layout = pipeline.Layout(str(tmp_path / f"lake-{by_day}"), silver_by_day=by_day)
+        pipeline.seed_silver(tables.silver_files(spark, tables_dir), layout)
+        pipeline.load_silver(spark, plan, landed, layout, now)
+        results.append(spark_rows(pipeline.read_silver_stage(spark, layout)))
+    assert_same_rows(results[1], results[0])
+    day_dirs = [d for d in os.listdir(str(tmp_path / "lake-True" / "silver" / "marketfeed_history")) if "=" in d]
+    assert all(d.startswith("as_of_date=") for d in day_dirs)

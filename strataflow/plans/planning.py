@@ -14,6 +14,7 @@ DEFAULT_BASE_URL = "https://api.marketfeed.example/"
 
 
 def load_plan(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+    """The plan rows of every load request (see ``plan_load_dates``)."""
     return planning.plan_dates(tables.run_requests(spark, tables_dir), today)
 
 

@@ -22,6 +22,7 @@ silver_stage AS (
 
 
 def silver_stage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conformed silver stage, without registering a view."""
     return stages.conform_silver(tables.silver_files(spark, tables_dir))
 
 

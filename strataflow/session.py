@@ -38,6 +38,8 @@ def shared_root(spark: SparkSession) -> str:
     be visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):

@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 # Ship this module's code with the UDF so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A JSON string (with escapes) or one structural character.
-_TOKENS = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\]:,]', re.S)
+# A JSON string (with escapes, as an unrolled loop) or one structural character.
+_TOKENS = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[{}\[\]:,]', re.S)
 _NON_SPACE = re.compile(r"\S")
 
 

@@ -96,3 +96,18 @@ def test_current_objects_ship_no_body_through_the_shuffle(spark, tables_dir):
     assert exchanges
     for block in exchanges:
         assert "body#" not in block
+
+
+def test_bronze_stage_rows_match_sql(spark, tables_dir, con):
+    from tests.compare import assert_same_rows
+
+    actual = spark_rows(bronze.bronze_stage(spark, tables_dir).drop("ingested_at"))
+    sql = "WITH " + bronze._CURRENT_SQL + """
+SELECT coin_id, as_of_date, price_usd, market_cap_usd, volume_usd,
+       CASE WHEN md IS NULL OR json_type(md) = 'NULL' THEN NULL ELSE CAST(md AS VARCHAR) END AS payload
+FROM typed WHERE NOT is_empty
+"""
+    expected = con.execute(sql).df()
+    for frame in (actual, expected):
+        frame["payload"] = frame["payload"].map(lambda p: None if p is None else json.dumps(json.loads(p), sort_keys=True))
+    assert_same_rows(actual, expected)

@@ -38,6 +38,13 @@ def replace_partitions(rows: DataFrame, root: str) -> None:
         _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
 
 
+def empty_partition(spark: SparkSession, root: str, day) -> None:
+    """Leave the date partition ``day`` with no rows (an empty file keeps its folder readable)."""
+    fields = [f for f in SCHEMA.fields if f.name != PARTITION_COLUMN]
+    empty = spark.createDataFrame([], T.StructType(fields)).coalesce(1)
+    empty.write.mode("overwrite").parquet(f"{root}/{PARTITION_COLUMN}={day.isoformat()}")
+
+
 def read_store(spark: SparkSession, root: str, schema: T.StructType = SCHEMA) -> DataFrame:
     """Read the table with a declared schema (``as_of_date`` comes from the directories)."""
     with listing_parallelism(spark):

@@ -252,3 +252,26 @@ def test_day_layout_gives_the_same_silver(spark, tables_dir, tmp_path):
     assert_same_rows(results[1], results[0])
     day_dirs = [d for d in os.listdir(str(tmp_path / "lake-True" / "silver" / "marketfeed_history")) if "=" in d]
     assert all(d.startswith("as_of_date=") for d in day_dirs)
+
+
+def test_scan_planned_objects_finds_missing_and_empty(spark, tmp_path):
+    from strataflow.sources import bronze as bronze_store
+
+    layout = pipeline.Layout(str(tmp_path / "lake"))
+    # made-up objects: one with a body, one empty
+    objects = spark.createDataFrame(
+        [("bronze/marketfeed/coin=a/date=2026-03-01/raw.json", '{"market_data": {}}'),
+         ("bronze/marketfeed/coin=a/date=2026-03-02/raw.json", "")],
+        "object_key string, body string",
+    )
+    bronze_store.write_objects(objects, layout.bronze)
+    plan = spark.createDataFrame(
+        [(1, "a", _d("2026-03-01")), (1, "a", _d("2026-03-02")), (1, "a", _d("2026-03-03"))],
+        "run_id bigint, coin_id string, as_of_date date",
+    )
+    found, missing = pipeline.scan_planned_objects(spark, layout, plan)
+    assert found.count() == 2
+    assert sorted(r.object_key for r in missing.collect()) == [
+        "bronze/marketfeed/coin=a/date=2026-03-02/raw.json",
+        "bronze/marketfeed/coin=a/date=2026-03-03/raw.json",
+    ]

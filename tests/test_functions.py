@@ -103,3 +103,26 @@ def test_validity_agrees_with_python_json_on_the_odd_tables(spark, odd_dir):
         except ValueError:
             ok = False
         assert r.v is ok, r.body[:80]
+
+
+def test_shift_and_clamp_date(spark):
+    from pyspark.sql import functions as F
+
+    from strataflow.functions.paths import shift_and_clamp_date
+
+    df = spark.createDataFrame([(dt.date(2026, 3, 20),), (dt.date(2026, 3, 1),)], "d date")
+    cap = F.lit(dt.date(2026, 3, 9))
+    out = [r.x for r in df.select(shift_and_clamp_date("d", 1, cap).alias("x")).collect()]
+    assert out == [dt.date(2026, 3, 9), dt.date(2026, 2, 28)]
+    assert [r.x for r in df.select(shift_and_clamp_date("d", 0).alias("x")).collect()] == [
+        dt.date(2026, 3, 20), dt.date(2026, 3, 1)
+    ]
+
+
+def test_check_predicate_treats_null_as_passing(spark):
+    from pyspark.sql import functions as F
+
+    from strataflow.operators.quality import check_predicate
+
+    df = spark.createDataFrame([(1.0,), (None,), (-2.0,)], "v double")
+    assert [r.v for r in check_predicate(df, F.col("v") < 0).collect()] == [-2.0]

@@ -31,22 +31,22 @@ def build_session(master: str | None = None, app_name: str = "strataflow", **con
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
-    In local mode an unset folder is replaced by a new temporary one; on a
-    cluster the setting is required, since a machine-local folder would not
-    be visible to the executors.
+    In local mode a session with neither gets a new temporary folder as its
+    checkpoint folder; on a cluster the setting is required, since a
+    machine-local folder would not be visible to the executors.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if root and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    root = root or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="strataflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="strataflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

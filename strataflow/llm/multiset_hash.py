@@ -90,19 +90,11 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.concat(head, lanes), ""))
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, text, vector) with the fingerprint of every whole text; a null text is empty."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), multiset_hash(paragraphs(text)).alias("vector"))
+def dealt_with_guests(rows: DataFrame) -> DataFrame:
+    """Deal rows into ranges of doc_id that hold about as many each, to be ordered range by range.
 
-
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next``: a struct of ``columns`` from the row that follows in descending doc_id, the first after the last.
-
-    Rows are dealt into ranges of doc_id that hold about as many each, and the
-    largest of every range is also given to the range above it, whose last row
-    it follows.  So each range is ordered on its own.  Equal ids are ordered by
-    a hash of the row.
+    The largest row of every range is also given to the range above it, whose
+    last row it follows, and the largest of all to the lowest range.
     """
     n = rows.count()
     cuts = min(MOST_RANGES, n // RANGE_ROWS)
@@ -123,8 +115,16 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     guests = F.broadcast(rows.sparkSession.createDataFrame(above + around, "doc_id bigint, _range int, _order bigint"))
     own = dealt.select(*rows.columns, "_range", F.col("doc_id").alias("_order"), F.lit(False).alias("_guest"))
     others = rows.join(guests, "doc_id").select(*rows.columns, "_range", "_order", F.lit(True).alias("_guest"))
+    return own.union(others)
+
+
+def with_next(dealt: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next``: a struct of ``columns`` from the row that follows in descending doc_id, the first after the last.
+
+    Equal ids are ordered by a hash of the row.
+    """
     order = Window.partitionBy("_range").orderBy(F.desc_nulls_last("_order"), F.xxhash64(*columns))
-    following = own.union(others).withColumn("next", F.lead(F.struct(*columns)).over(order))
+    following = dealt.withColumn("next", F.lead(F.struct(*columns)).over(order))
     return following.where(~F.col("_guest")).drop("_range", "_order", "_guest")
 
 
@@ -137,7 +137,8 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     first; a single document follows itself).  A null text is empty.  An empty
     table gives an empty result; other columns are not read.
     """
-    rows = with_next(fingerprint_documents(docs), ["text", "vector"])
+    dealt = dealt_with_guests(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    rows = with_next(dealt.withColumn("vector", multiset_hash(paragraphs(F.col("text")))), ["text", "vector"])
     size = F.char_length("text").cast("bigint")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size.cast("int") - third), F.substring(F.col("next.text"), F.lit(1), third))

@@ -11,16 +11,20 @@ import numpy as np
 #: White space as tokenizers see it, which differs from Python's by a few control characters.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
-#: A text cut here has the same ids as its pieces: tokenizers that split at white space keep at most one leading space with a word.
+#: A text has the same ids as these pieces: tokenizers that split at white space keep at most one leading space with a word.
 PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
-#: Distinct pieces remembered per worker; about 150 bytes each.
-MOST_PIECES = 1_200_000
-LONGEST_PIECE = 64
+#: Without a space before other white space or the end, a text may simply be cut before each space.
+LOOSE_SPACE = re.compile(f" (?:[{SPACE}]|\\Z)")
+
+#: Distinct words remembered per worker; about 150 bytes each.
+MOST_WORDS = 1_200_000
+LONGEST_WORD = 64
+MARKS = frozenset(".,;:!?")
 
 
 class WordTokenizer:
-    """Encodes texts to little-endian ids of one width by looking up their pieces."""
+    """Encodes texts to little-endian ids of one width by looking up their words."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
@@ -29,25 +33,56 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}  # ids of a word with a space before it
+        self.marks = dict(zip(MARKS, self._encode_each(MARKS), strict=True))
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of every text followed by ``end``; null is an empty text."""
-        pieces = [PIECES.findall(text or "") for text in texts]
-        if len(self.known) > MOST_PIECES:
-            self.known = {}
-        known = self.known
-        new = list({p for row in pieces for p in row if p not in known})
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, self.kind).tobytes()
+        starts, rows = [], []
+        for text in texts:
+            if text and LOOSE_SPACE.search(text):
+                pieces = PIECES.findall(text)
+                starts.append(b"".join(self._encode_each(pieces)))
+                rows.append([])
+            else:
+                first, *words = (text or "").split(" ")
+                starts.append(first)
+                rows.append(words)
+        plain = [k for k, first in enumerate(starts) if isinstance(first, str)]
+        for k, ids in zip(plain, self._encode_each([starts[k] for k in plain]), strict=True):
+            starts[k] = ids
+        if len(self.spaced) > MOST_WORDS:
+            self.spaced = {}
+        new = set().union(*rows).difference(self.spaced)
+        self._learn(new)
         last = np.array([end], self.kind).tobytes()
-        rows = [b"".join(map(known.__getitem__, row)) + last for row in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_PIECE:  # rarely seen again, and of any size
-                del known[piece]
-        return rows
+        known = self.spaced.__getitem__
+        encoded = [start + b"".join(map(known, words)) + last for start, words in zip(starts, rows, strict=True)]
+        for word in new:
+            if len(word) > LONGEST_WORD:  # rarely seen again, and of any size
+                del self.spaced[word]
+        return encoded
+
+    def _encode_each(self, pieces) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(list(pieces), add_special_tokens=False)
+        return [np.array(f.ids, self.kind).tobytes() for f in found]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode words not seen before, many in one text, since a call costs more than a word.
+
+        No tokenizer of this kind joins a letter or digit with the mark after it, so ``word,`` needs only ``word`` and ``,``.
+        """
+        marked = [w for w in new if len(w) > 1 and w[-1] in MARKS and w[-2].isascii() and w[-2].isalnum()]
+        whole = list(new.difference(marked).union(w[:-1] for w in marked).difference(self.spaced))
+        for at in range(0, len(whole), 2000):
+            part = whole[at : at + 2000]
+            found = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(w) + 1 for w in part)])
+            cuts = np.searchsorted([begin for begin, _ in found.offsets], begins) * self.kind.itemsize
+            ids = np.array(found.ids, self.kind).tobytes()
+            self.spaced.update(zip(part, map(ids.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist())), strict=True))
+        for word in marked:
+            self.spaced[word] = self.spaced[word[:-1]] + self.marks[word[-1]]
 
 
 @lru_cache(maxsize=2)

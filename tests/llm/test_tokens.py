@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -24,8 +25,13 @@ def path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache
+def tokenizer(name):
+    return Tokenizer.from_file(path(name))
+
+
 def plain_ids(name, text, end):
-    return Tokenizer.from_file(path(name)).encode(text or "", add_special_tokens=False).ids + [end]
+    return tokenizer(name).encode(text or "", add_special_tokens=False).ids + [end]
 
 
 def checksum(ids):
@@ -34,9 +40,9 @@ def checksum(ids):
 
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_encode_like_whole_texts(name):
-    tokenizer = word_tokenizer(path(name))
+    cached = word_tokenizer(path(name))
     texts = [t for _, t in ODD_TEXTS] + ["a  b", "a   b ", " lead", "trail  ", "\n x\n\n y", "it's  we'RE", "é ́e", "1 23 456"]
-    got = [np.frombuffer(e, tokenizer.kind).tolist() for e in tokenizer.encode(texts, 1)]
+    got = [np.frombuffer(e, cached.kind).tolist() for e in cached.encode(texts, 1)]
     assert got == [plain_ids(name, t, 1) for t in texts]
 
 
@@ -44,8 +50,8 @@ def test_pieces_encode_like_whole_texts(name):
 @given(st.text(alphabet=" \n\t\xa0\x1caB'sé1.　", max_size=30))
 def test_any_white_space(text):
     for name in FILES:
-        tokenizer = word_tokenizer(path(name))
-        assert np.frombuffer(tokenizer.encode([text], 0)[0], tokenizer.kind).tolist() == plain_ids(name, text, 0)
+        cached = word_tokenizer(path(name))
+        assert np.frombuffer(cached.encode([text], 0)[0], cached.kind).tolist() == plain_ids(name, text, 0)
 
 
 @settings(max_examples=100, deadline=None)

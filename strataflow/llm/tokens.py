@@ -51,15 +51,14 @@ class WordTokenizer:
         plain = [k for k, first in enumerate(starts) if isinstance(first, str)]
         for k, ids in zip(plain, self._encode_each([starts[k] for k in plain]), strict=True):
             starts[k] = ids
-        if len(self.spaced) > MOST_WORDS:
-            self.spaced = {}
         new = set().union(*rows).difference(self.spaced)
         self._learn(new)
         last = np.array([end], self.kind).tobytes()
         known = self.spaced.__getitem__
         encoded = [start + b"".join(map(known, words)) + last for start, words in zip(starts, rows, strict=True)]
+        full = len(self.spaced) > MOST_WORDS  # common words came early and stay
         for word in new:
-            if len(word) > LONGEST_WORD:  # rarely seen again, and of any size
+            if full or len(word) > LONGEST_WORD:  # rarely seen again, and of any size
                 del self.spaced[word]
         return encoded
 

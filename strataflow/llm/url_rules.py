@@ -15,6 +15,9 @@ MOST_RULES = 1_000_000
 #: Verdict for URLs that no rule fits.
 DEFAULT = "allow"
 
+#: Keys of a trie node that no host label or path segment can equal.
+PATHS, ENDS = 0, 1
+
 
 class Rule(NamedTuple):
     verdict: str
@@ -40,7 +43,7 @@ class RuleTrie:
             for segment in whole:
                 node = node.setdefault(segment, {})
             ends = node.setdefault(ENDS, {})  # by what a path must hold after its last whole segment
-            if ends.get(rest, rule).verdict != "block":
+            if rest not in ends or rule.verdict == "block":
                 ends[rest] = rule
 
     def match(self, host: str, path: str) -> Rule | None:
@@ -66,10 +69,6 @@ class RuleTrie:
         return best
 
 
-#: Keys of a trie node that no host label or path segment can equal.
-PATHS, ENDS = 0, 1
-
-
 def with_url_parts(pages: DataFrame) -> DataFrame:
     """Add host (A-Z lower-cased) and path; both are empty without ``://`` and for null URLs."""
     after = F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://(.*)$", 1)

@@ -99,7 +99,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Forest | N
     The statistics are taken by the tasks that read the texts; only these numbers reach the driver.
     """
     known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("double").alias("quality"))
-    chosen = class_sample(known, "quality", per_class)
+    chosen = F.broadcast(class_sample(known, "quality", per_class))  # ids only, as many as the sample's bound allows
     sampled = docs.select("doc_id", "text").join(chosen, "doc_id")
 
     @F.arrow_udf("array<double>")

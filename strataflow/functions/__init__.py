@@ -7,7 +7,7 @@ from strataflow.functions.paths import (
     iso_day,
     segment_after,
 )
-from strataflow.functions.json import measures_from_market_data, parse_document, with_document, with_measures
+from strataflow.functions.json import measures_from_market_data, with_document, with_measures
 
 __all__ = [
     "coin_segment",
@@ -15,7 +15,6 @@ __all__ = [
     "grain_key",
     "iso_day",
     "measures_from_market_data",
-    "parse_document",
     "segment_after",
     "with_document",
     "with_measures",

@@ -2,9 +2,10 @@
 
 A body is accepted only when it is exactly one JSON document.  Spark's JSON
 reader stops after the first value, so ``{"a": 1} junk`` would pass a plain
-``from_json``; wrapping the body in ``[`` ... ``]`` and asking for an array of
-exactly one element rejects trailing text, concatenated documents, truncated
-documents and the empty string in one JVM-side parse.
+``from_json``; wrapping the body in ``[`` ... ``, {}]`` and asking for an array of
+exactly two elements rejects trailing text (a closing bracket included),
+concatenated documents, truncated documents and the empty string in one
+JVM-side parse.
 
 Measures are the ``usd`` leaves under ``current_price``, ``market_cap`` and
 ``total_volume``.  They are read as text and cast with ``try_cast`` so that a
@@ -24,26 +25,18 @@ MEASURES = (
     ("volume_usd", "total_volume"),
 )
 
+# JSON as the standard has it: no single quotes, no bare NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A JSON number; casts alone would also take "NaN", "Infinity" and "12d".
+_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+
 _DOCUMENT = "array<struct<market_data:string>>"
 _MARKET_DATA = ", ".join(f"{member} struct<usd:string>" for _, member in MEASURES)
 
 
-def parse_document(body: Column | str) -> Column:
-    """Struct ``(is_empty, valid, market_data)`` for a raw body.
-
-    ``valid`` is true when the body is one JSON document (white space around it
-    allowed).  ``market_data`` is the compact JSON text of the top-level
-    ``market_data`` member, null when absent, JSON null or the body is invalid.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    docs = F.from_json(F.concat(F.lit("["), b, F.lit("]")), _DOCUMENT)
-    valid = F.coalesce(F.size(docs) == 1, F.lit(False))
-    market_data = F.when(valid, docs.getItem(0).getField("market_data"))
-    return F.struct(
-        (b == F.lit("")).alias("is_empty"),
-        valid.alias("valid"),
-        market_data.alias("market_data"),
-    )
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def with_document(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,18 +47,18 @@ def with_document(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ())
     apart because the parse is referenced twice and is not cheap).
     """
     b = F.col(body)
-    wrapped = F.concat(F.lit("["), b, F.lit("]"))
+    wrapped = F.concat(F.lit("["), b, F.lit(",{}]"))
     docs = df.select(
         *keep,
         (b == F.lit("")).alias("is_empty"),
-        F.from_json(wrapped, _DOCUMENT).alias("_docs"),
+        F.from_json(wrapped, _DOCUMENT, _STRICT).alias("_docs"),
         b.alias("_body"),
     )
     # A document that is valid JSON but not an object (an array, a number) fails
     # the object schema; only those rare bodies are parsed a second time, as any value.
     not_object = F.col("_docs").isNull() & ~F.ltrim(F.col("_body")).startswith("{")
-    any_value = F.when(not_object, F.size(F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit("]")), "array<string>")) == 1)
-    valid = F.coalesce(F.size("_docs") == 1, any_value, F.lit(False))
+    any_value = F.when(not_object, F.size(F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit(",{}]")), "array<string>", _STRICT)) == 2)
+    valid = F.coalesce(F.size("_docs") == 2, any_value, F.lit(False))
     return docs.select(
         *keep,
         "is_empty",
@@ -79,7 +72,7 @@ def measures_from_market_data(market_data: Column | str) -> list[Column]:
     md = F.col(market_data) if isinstance(market_data, str) else market_data
     leaves = F.from_json(md, _MARKET_DATA)
     return [
-        leaves.getField(member).getField("usd").try_cast("double").alias(name)
+        _number(leaves.getField(member).getField("usd")).alias(name)
         for name, member in MEASURES
     ]
 
@@ -90,5 +83,5 @@ def with_measures(df: DataFrame, market_data: str = "market_data") -> DataFrame:
     step = df.select(*cols, F.from_json(F.col(market_data), _MARKET_DATA).alias("_leaves"))
     return step.select(
         *cols,
-        *[F.col("_leaves").getField(member).getField("usd").try_cast("double").alias(name) for name, member in MEASURES],
+        *[_number(F.col("_leaves").getField(member).getField("usd")).alias(name) for name, member in MEASURES],
     )

@@ -86,4 +86,4 @@ def exact_market_data(body: Column | str, valid: Column | str) -> Column:
     """The ``market_data`` member exactly as written in ``body``; null unless ``valid``."""
     b = F.col(body) if isinstance(body, str) else body
     v = F.col(valid) if isinstance(valid, str) else valid
-    return F.when(v, _market_data_text(b))
+    return _market_data_text(F.when(v, b))  # a condition around a Python function would not keep other bodies from it

@@ -7,8 +7,10 @@ import json
 
 import pytest
 
-from strataflow.functions.json import parse_document, with_document, with_measures
-from strataflow.functions.json_text import top_level_member
+from pyspark.sql import functions as F
+
+from strataflow.functions.json import with_document, with_measures
+from strataflow.functions.json_text import exact_market_data, top_level_member
 from strataflow.functions.paths import coin_segment, date_segment, grain_key, iso_day
 
 # Bodies made up for the test: valid, re-ordered, truncated, concatenated and odd documents.
@@ -35,7 +37,7 @@ BODIES = [
 ]
 
 
-def test_parse_document_and_measures(spark):
+def test_document_and_measures(spark):
     df = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)], "i int, body string")
     out = with_measures(with_document(df, "body", keep=("i",))).orderBy("i").collect()
     for row, (body, valid, measures) in zip(out, BODIES):
@@ -44,10 +46,28 @@ def test_parse_document_and_measures(spark):
         assert (row["price_usd"], row["market_cap_usd"], row["volume_usd"]) == measures, body
 
 
+# Made-up bodies that lenient readers take for JSON.
+NOT_JSON = ["{'a': 1}", '{"a": NaN}', '{"a": 1}] x', '{"a": 1}] [{"b": 2}', '{"a\\q": 1}', '{"a": 1}, {"b": 2}', "]", "1] [2"]
+
+
+def test_strict_json(spark):
+    df = spark.createDataFrame([(b,) for b in NOT_JSON], "body string")
+    out = with_document(df, keep=("body",))
+    assert [r.body for r in out.collect() if r.valid] == []
+    assert {r[0] for r in out.select(exact_market_data("body", "valid")).collect()} == {None}
+
+
+def test_only_numbers_are_measures(spark):
+    texts = ["NaN", "Infinity", "12d", "1.5f", "0x1", "", "1.5e3", "-2", "7"]
+    bodies = [(i, json.dumps({"market_data": {"current_price": {"usd": t}}})) for i, t in enumerate(texts)]
+    rows = with_measures(with_document(spark.createDataFrame(bodies, "i int, body string"), keep=("i",))).orderBy("i").collect()
+    assert [r.price_usd for r in rows] == [None] * 6 + [1500.0, -2.0, 7.0]
+
+
 def test_market_data_text_is_the_same_json_value(spark):
     body = BODIES[0][0]
-    md = spark.createDataFrame([(body,)], "body string").select(parse_document("body").market_data.alias("m")).first()
-    assert json.loads(md["m"]) == json.loads(body)["market_data"]
+    md = with_document(spark.createDataFrame([(body,)], "body string")).first()
+    assert json.loads(md["market_data"]) == json.loads(body)["market_data"]
 
 
 @pytest.mark.parametrize(
@@ -95,7 +115,7 @@ def test_grain_key_is_null_when_a_part_is(spark):
 def test_validity_agrees_with_python_json_on_the_odd_tables(spark, odd_dir):
     from strataflow.sources import tables
 
-    rows = tables.landed_objects(spark, odd_dir).select("body", parse_document("body").valid.alias("v")).collect()
+    rows = with_document(tables.landed_objects(spark, odd_dir), keep=("body",)).select("body", F.col("valid").alias("v")).collect()
     for r in rows:
         try:
             json.loads(r.body)

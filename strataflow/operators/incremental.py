@@ -100,8 +100,8 @@ def replay_daily(
       the starting latest date and the latest snapshot date written by then,
       so every day's cutoff follows from one small aggregate per write day;
     * cutoffs never decrease, so the last day whose cutoff admits a snapshot
-      date ``x`` is a step function ``last(x)``, looked up by a join against
-      at most one interval per replayed day (a broadcast bounded by the range);
+      date ``x`` is a step function ``last(x)``, looked up by an equality join
+      with one row per snapshot date;
     * a key's final rows are those of the last day that loads it: the silver
       rows of the key written by ``last(x)``; keys never loaded keep their
       starting gold rows, and rows with a null coin are inserted once per day
@@ -135,20 +135,21 @@ def replay_daily(
         if written_max is not None:
             latest = max(latest, written_max)
         day += dt.timedelta(days=1)
-    # step function: snapshot dates in [lo, hi) are last admitted on day ``last``
-    steps: list[tuple[dt.date, dt.date | None, dt.date]] = []
-    for d, c in cutoffs:
-        if steps and steps[-1][0] == c:
-            steps[-1] = (c, None, d)
-        else:
-            if steps:
-                steps[-1] = (steps[-1][0], c, steps[-1][2])
-            steps.append((c, None, d))
-    intervals = spark.createDataFrame(steps, "lo date, hi date, last date")
-    x = F.col("as_of_date")
-    admitted = silver.join(
-        F.broadcast(intervals), on=(x >= F.col("lo")) & (F.col("hi").isNull() | (x < F.col("hi"))), how="inner"
+    # step function: snapshot dates in [lo, hi] are last admitted on day ``last``
+    # no row to load is dated after ``end``, the latest snapshot date written by the last day
+    end = max((m for _, m in latest_by_day), default=start)
+    last_by_cutoff = {cutoff: day for day, cutoff in cutoffs}  # days ascend, so the last day of each cutoff stays
+    los = sorted(last_by_cutoff)
+    steps = [
+        (lo, min(end, hi - dt.timedelta(days=1)), last_by_cutoff[lo])
+        for lo, hi in zip(los, [*los[1:], end + dt.timedelta(days=1)])
+        if lo <= end
+    ]
+    days = spark.createDataFrame(steps, "lo date, hi date, last date").select(
+        F.explode(F.sequence("lo", "hi")).alias("as_of_date"), "last"
     )
+    # one row per calendar day, so its size does not follow the data
+    admitted = silver.where(F.col("as_of_date") >= F.lit(los[0])).join(F.broadcast(days), on="as_of_date")
     since = F.greatest(F.lit(first_day), written_day)
     loaded = admitted.where(written_day <= F.col("last"))
     keyed = loaded.where(F.col("coin_id").isNotNull()).select(*cols)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataflow.functions.json import with_document
+from strataflow.functions.json import with_document, with_measures
 
 _ORDER = ("landed_at", "landing_id")
 
@@ -40,6 +40,17 @@ def current_objects(landed: DataFrame) -> DataFrame:
     return latest_per_key(landing_facts(landed), payload=("is_empty", "valid", "market_data"))
 
 
+def current_measures(landed: DataFrame) -> DataFrame:
+    """Current object per key with its measures: ``object_key, is_empty, valid, has_market_data`` and three doubles.
+
+    Everything is read from the body before the shuffle, which then carries
+    flags and numbers but no text beside the key.
+    """
+    facts = with_measures(landing_facts(landed)).withColumn("has_market_data", F.col("market_data").isNotNull())
+    payload = ("is_empty", "valid", "has_market_data", "price_usd", "market_cap_usd", "volume_usd")
+    return latest_per_key(facts, payload=payload).select("object_key", *payload)
+
+
 def current_bodies(landed: DataFrame) -> DataFrame:
     """Current object per key with its whole body: ``object_key, landed_at, landing_id, body``."""
     return latest_per_key(landed.select("object_key", *_ORDER, "body"), payload=("body",))

@@ -43,6 +43,11 @@ def silver_segments_present(files: DataFrame) -> DataFrame:
 
 def completeness(runs: DataFrame, plan: DataFrame, landed: DataFrame, files: DataFrame) -> DataFrame:
     """Per run: expected dates, dates found in bronze and in silver, verdict and date range."""
+    planned = plan.select(F.col("coin_id").alias("coin"), day_text("as_of_date").alias("day")).distinct()
+    # only landings of planned days are ranked, however long the history is
+    landed = landed.select(
+        "object_key", "landed_at", "landing_id", "body", coin_segment("object_key").alias("coin"), date_segment("object_key").alias("day")
+    ).join(planned, on=["coin", "day"], how="left_semi")
     return completeness_of(runs, plan, bronze_segments_present(landed), silver_segments_present(files))
 
 

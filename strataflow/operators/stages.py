@@ -54,6 +54,16 @@ def typed_rows(current: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def measured_rows(measures: DataFrame, *extra: str) -> DataFrame:
+    """Keys and measures of ``current_measures`` rows, for jobs that do not need the payload's text."""
+    return measures.select(
+        *extra,
+        coin_segment("object_key").alias("coin_id"),
+        iso_day(date_segment("object_key")).alias("as_of_date"),
+        *MEASURE_COLUMNS,
+    )
+
+
 def bronze_stage(current: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Bronze stage over current objects: one row per non-empty object, no filter, no dedup."""
     rows = typed_rows(current.where(~F.col("is_empty")))

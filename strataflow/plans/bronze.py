@@ -64,20 +64,16 @@ WHERE d IS NOT NULL AND epoch_us(landed_at) > epoch_us(CAST(d AS TIMESTAMP) + IN
 """
 
 
-def _current_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current.current_objects(tables.landed_objects(spark, tables_dir))
-    return stages.typed_rows(cur, "object_key", "is_empty", "valid", "market_data")
-
-
 def unparseable_bronze_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current objects that cannot give a complete typed row, with the first problem found."""
-    t = _current_typed(spark, tables_dir)
+    measures = current.current_measures(tables.landed_objects(spark, tables_dir))
+    t = stages.measured_rows(measures, "object_key", "is_empty", "valid", "has_market_data")
     any_missing = F.col("price_usd").isNull() | F.col("market_cap_usd").isNull() | F.col("volume_usd").isNull()
     problem = (
         F.when(F.col("as_of_date").isNull(), "bad_date")
         .when(F.col("is_empty"), "empty")
         .when(~F.col("valid"), "invalid_json")
-        .when(F.col("market_data").isNull(), "no_market_data")
+        .when(~F.col("has_market_data"), "no_market_data")
         .when(any_missing, "missing_measure")
     )
     return t.select("object_key", problem.alias("problem")).where(F.col("problem").isNotNull())
@@ -168,7 +164,11 @@ WHERE coin_id IS NULL OR as_of_date IS NULL OR price_usd IS NULL OR market_cap_u
 
 def audit_bronze_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every check declared for the bronze stage, with failures and verdict."""
-    return quality.audit(bronze_stage_rows(spark, tables_dir), "bronze_stage", quality.BRONZE_CHECKS)
+    measures = current.current_measures(tables.landed_objects(spark, tables_dir)).where(~F.col("is_empty"))
+    rows = stages.measured_rows(measures, "has_market_data").withColumn("ingested_at", stages.load_time())
+    # the checks only ask whether there is a payload, so a flag stands for its text
+    rows = rows.withColumn("payload", F.when(F.col("has_market_data"), F.lit(True)))
+    return quality.audit(rows, "bronze_stage", quality.BRONZE_CHECKS)
 
 
 AUDIT_BRONZE_LAYER_SQL = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataflow.operators import current, incremental, quality, reconcile, stages
+from strataflow.operators import current, incremental, monitoring, quality, reconcile, stages
 from strataflow.plans.bronze import _CURRENT_SQL
 from strataflow.plans.gold import BATCH_CTE, LOOKBACK
 from strataflow.plans.silver import SILVER_STAGE_CTE
@@ -13,8 +13,14 @@ from strataflow.sources import tables
 
 
 def _bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current.current_objects(tables.landed_objects(spark, tables_dir))
-    return stages.typed_rows(cur.where(~F.col("is_empty")))
+    measures = current.current_measures(tables.landed_objects(spark, tables_dir))
+    return stages.measured_rows(measures.where(~F.col("is_empty")))
+
+
+def _bronze_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grain keys of the current objects that are not empty; no body is parsed for them."""
+    cur = monitoring.current_emptiness(tables.landed_objects(spark, tables_dir)).where(~F.col("is_empty"))
+    return stages.object_keys(cur.select("object_key"))
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +30,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grain keys occurring more than once in the bronze stage, silver stage or gold."""
     layers = {
-        "bronze": _bronze_rows(spark, tables_dir),
+        "bronze": _bronze_keys(spark, tables_dir),
         "silver": _silver(spark, tables_dir),
         "gold": tables.gold_metrics(spark, tables_dir),
     }

@@ -2,12 +2,14 @@
 
     python -m strataflow list
     python -m strataflow run JOB TABLES_DIR [--show N] [--output DIR]
+    python -m strataflow load TABLES_DIR STORE [--seed] [--today DAY] [--fresh-until DAY]   # exit 1 if a gate failed
     python -m strataflow lint TABLES_DIR      # exit 1 on findings or no contract file
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -38,6 +40,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--output")
+    load = sub.add_parser("load")
+    load.add_argument("tables_dir", help="holds run_requests and landed_objects")
+    load.add_argument("store", help="folder of the silver and gold stores")
+    load.add_argument("--seed", action="store_true", help="first fill both stores from silver_files and gold_metrics")
+    load.add_argument("--today", type=dt.date.fromisoformat)
+    load.add_argument("--fresh-until", type=dt.date.fromisoformat, help="fail unless gold reaches this day")
     lint = sub.add_parser("lint")
     lint.add_argument("tables_dir")
     args = parser.parse_args(argv)
@@ -62,6 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         print("contract validation passed")
         return 0
 
+    if args.command == "load":
+        return _load(spark, args)
+
     registry = jobs()
     if args.job not in registry:
         print(f"unknown job {args.job}; see 'python -m strataflow list'", file=sys.stderr)
@@ -74,5 +85,23 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _load(spark, args: argparse.Namespace) -> int:
+    """Load all requested runs into a lasting store; 1 if any gate failed."""
+    from strataflow.plans import pipeline
+    from strataflow.sources import tables
+
+    layout = pipeline.Layout(args.store, silver_by_day=True)
+    if args.seed:
+        pipeline.seed_silver(tables.silver_files(spark, args.tables_dir), layout)
+        pipeline.seed_gold(tables.gold_metrics(spark, args.tables_dir), layout)
+    run_name = f"load-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}"
+    runs, landed = tables.run_requests(spark, args.tables_dir), tables.landed_objects(spark, args.tables_dir)
+    result = pipeline.load_landed_runs(spark, runs, landed, layout, run_name, args.today, fresh_until=args.fresh_until)
+    result.report.orderBy("run_id").show(50, truncate=False)
+    for problem in result.problems:
+        print(problem, file=sys.stderr)
+    return 1 if result.problems else 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

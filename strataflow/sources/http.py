@@ -147,6 +147,7 @@ def fetch_and_land(requests: DataFrame, bronze_root: str, fetch_log: str, **fetc
     spark = requests.sparkSession
     fetch_snapshots(requests, **fetch_options).write.mode("overwrite").parquet(fetch_log)
     log = spark.read.parquet(fetch_log)
-    ok = log.where(F.col("error").isNull()).select("object_key", "body").dropDuplicates(["object_key"])
+    # a key that several runs planned keeps its latest response
+    ok = log.where(F.col("error").isNull()).groupBy("object_key").agg(F.max_by("body", "fetched_at").alias("body"))
     write_objects(ok, bronze_root)
     return log.select("run_id", "coin_id", "as_of_date", "object_key", "error", "fetched_at")

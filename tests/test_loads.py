@@ -139,17 +139,38 @@ def test_land_bronze_objects_round_trip_and_rerun(spark, tables_dir, tmp_path):
     back = {r.object_key: r.body for r in loads.land_bronze_objects(spark, tables_dir, root).collect()}
     want = {r.object_key: r.body for r in current.current_bodies(landed).collect()}
     assert set(back) == set(want)
-    assert all(back[k].removesuffix("\n") == want[k].removesuffix("\n") for k in want)
-    assert "" in back.values()
+    assert back == want
+    empty = [k for k in want if not want[k]]
+    assert empty and all(os.path.getsize(f"{root}/{k}") == 0 for k in empty)
+    files = {os.path.relpath(os.path.join(d, f), root) for d, _, names in os.walk(root) for f in names}
+    assert files == set(want)
+    scanned = {r.object_key: r.body for r in bronze_store.scan_objects(spark, root).collect()}
+    assert scanned == {k: v for k, v in want.items() if v}
     # a rerun with other bodies for a few keys replaces only those keys
     some = sorted(want)[:3]
     changed = spark.createDataFrame([(k, '{"changed": true}') for k in some], "object_key string, body string")
     bronze_store.write_objects(changed, root)
-    again = {r.object_key: r.body for r in bronze_store.scan_objects(spark, root).collect()}
+    again = {r.object_key: r.body for r in bronze_store.read_objects(landed.select("object_key").distinct(), root).collect()}
     assert all(again[k] == '{"changed": true}' for k in some)
     assert all(again[k] == back[k] for k in want if k not in some)
 
 
+def test_objects_keep_their_bytes_and_their_place(spark, tmp_path):
+    from strataflow.sources import bronze as bronze_store
+
+    root = (tmp_path / "a lake").as_posix()
+    # made-up bodies: a trailing line break, other line ends, no JSON, nothing
+    bodies = {"x/coin=A b%20/raw.json": "{}\n", "x/coin=a b%20/raw.json": "\r\n{\n", "x/é.json": "ü", "y.json": ""}
+    bronze_store.write_objects(spark.createDataFrame(list(bodies.items()), "object_key string, body string"), root)
+    keys = spark.createDataFrame([(k,) for k in [*bodies, "x/absent.json"]], "object_key string")
+    assert {r.object_key: r.body for r in bronze_store.read_objects(keys, root).collect()} == bodies
+    assert {r.object_key for r in bronze_store.scan_objects(spark, root).collect()} == set(bodies) - {"y.json"}
+    outside = spark.createDataFrame([("../z.json", "{}")], "object_key string, body string")
+    with pytest.raises(Exception, match="not an object key"):
+        bronze_store.write_objects(outside, root)
+    assert not (tmp_path / "z.json").exists()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_coin_daily_prices(spark, scale):
     from tests.conftest import duck

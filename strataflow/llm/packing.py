@@ -1,8 +1,10 @@
 """Lexical retrieval packing: related documents share a training sequence.
 
-Documents lie in shards with an inverted index each.  A seed document's rarest
-terms are looked up with BM25, and its unused neighbours, best first, fill the
-seed's sequence.  A document that does not fit is cut; its rest seeds the next
+All documents are first put in order of content, by the terms that weigh most
+in each, so that those about the same things stand together wherever they were
+stored.  Runs of this order are shards with an inverted index each.  A seed
+document's rarest terms are looked up with BM25, and its unused neighbours, best
+first, fill the seed's sequence.  A document that does not fit is cut; its rest seeds the next
 sequence, so only the last sequence of a task can need padding.
 """
 
@@ -27,6 +29,9 @@ TEXTS_AT_ONCE = 8 << 20
 #: A shard ends at either bound, which keeps the look-ups of very short and much repeated texts small.
 SHARD_IDS, SHARD_DOCS = 8 << 20, 1 << 14
 K1, B = 1.2, 0.75
+
+#: Terms by which documents are put in order of content.
+KEY_TERMS = 8
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -70,6 +75,37 @@ def document_frequencies(tokens: DataFrame, vocabulary: int, kind: str) -> np.nd
     return totals
 
 
+def bm25(weights: np.ndarray, counts: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    """What terms of these weights and counts add to the score of documents of this length."""
+    return weights * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
+
+
+def content_key(ids: np.ndarray, weights: np.ndarray, shared: np.ndarray, mean_length: float) -> bytes:
+    """The document's ``KEY_TERMS`` weightiest terms that other documents have too, to be compared as bytes.
+
+    Sorting by it brings documents with the same main term together, and a
+    main term of very many documents is divided by the next ones.
+    """
+    terms, counts = term_counts(ids[:-1])  # without the end mark
+    common = shared[terms]
+    terms, counts = terms[common], counts[common]
+    order = np.argsort(-bm25(weights[terms], counts, len(ids), mean_length), kind="stable")
+    return terms[order[:KEY_TERMS]].astype(">u4").tobytes()
+
+
+def by_content(tokens: DataFrame, kind: str, weights: np.ndarray, shared: np.ndarray, mean_length: float) -> DataFrame:
+    """All (doc_id, ids) in order of content, over partitions of about equal numbers of documents."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [content_key(np.frombuffer(ids.as_py(), kind), weights, shared, mean_length) for ids in batch.column("ids")]
+            yield batch.append_column("content", pa.array(keys, pa.binary()))
+
+    order = ["content", "doc_id"]
+    rows = tokens.select("doc_id", "ids").mapInArrow(keyed, "doc_id bigint, ids binary, content binary")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+
+
 class ShardIndex:
     """BM25 over one shard's documents; weights use the frequencies and mean length of the whole corpus."""
 
@@ -81,7 +117,7 @@ class ShardIndex:
         terms = np.concatenate(self.terms)
         tf = np.concatenate([n for _, n in counted]).astype(np.float32)
         length = np.array([len(ids) for ids in docs], np.float32)[owner]
-        score = weights[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
+        score = bm25(weights[terms], tf, length, mean_length)
         order = np.argsort(terms, kind="stable")
         self.owner, self.score = owner[order].astype(np.int32), score[order].astype(np.float32)
         self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(weights)))))
@@ -140,6 +176,9 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end: int =
     sequence_id and offset.  A null or empty text is the single id ``end``.
     Repeated rows are packed as often as they occur; an empty table gives no
     piece.  Columns other than doc_id and text are not read.
+
+    A seed is matched by its ``query_terms`` rarest terms against its shard of
+    the whole corpus in order of content.
     """
     tokenizer = word_tokenizer(tokenizer_path)
     kind, vocabulary = tokenizer.kind.str, tokenizer.vocabulary
@@ -161,7 +200,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end: int =
             filled = int(offset[-1] + length[-1]) % window
             sequence += int(number[-1]) + (filled == 0)
 
-    return tokens.mapInArrow(packed, PIECES)
+    return by_content(tokens, kind, weights, frequency > 1, mean_length).mapInArrow(packed, PIECES)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[list[int], list[np.ndarray]]]:

@@ -125,6 +125,18 @@ def test_related_documents_share_a_sequence(documents):
     assert alike > 0.8
 
 
+def test_related_documents_stored_far_apart_share_a_sequence(documents):
+    """Made-up pairs on one subject each, with more documents between the two than an index shard holds."""
+    things = "glacier soprano tractor molecule cathedral penguin keyboard volcano pharmacy orchid".split()
+    subjects = [f"{a} {b} {a}" for a in things for b in things if a != b]
+    between = [(1000 + k, prose(k, 3)) for k in range(packing.SHARD_DOCS + 1000)]
+    rows = [(k, s) for k, s in enumerate(subjects)] + between + [(100_000 + k, s + " the") for k, s in enumerate(subjects)]
+    at = defaultdict(set)
+    for r in packing.pack(documents(rows).coalesce(1), path(FILES[1]), window=128).collect():
+        at[r.doc_id].add(r.sequence_id)
+    assert np.mean([bool(at[k] & at[100_000 + k]) for k in range(len(subjects))]) > 0.7
+
+
 def test_pack_empty_table_and_null_texts(documents):
     assert packed(documents, []) == []
     got = packed(documents, [(k, None) for k in range(5000)])

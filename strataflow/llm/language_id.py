@@ -3,8 +3,12 @@
 A text is the mean of the embeddings of its letter runs' character n-grams,
 each hashed to a row of one table.  Table and softmax are trained together by
 stochastic gradient descent; a temperature fitted on rows kept back makes the
-scores match how often they are right, and the least score that texts of a
-known language reach sets the bound for rejecting a text.
+scores match how often they are right.
+
+Scores only compare the languages learnt, so a text in any other language can
+score high.  What tells it apart is how familiar its n-grams are in the language
+it was taken for; the least familiar whole texts of known languages set the
+bound for rejecting a text.
 """
 
 from __future__ import annotations
@@ -61,22 +65,32 @@ def subwords(text: str) -> np.ndarray:
 
 
 class LanguageModel(NamedTuple):
-    """``logits`` holds each bucket's embedding times the softmax weights, so a text's logits are a mean of its rows."""
+    """Per bucket, ``table`` holds a column of logits and then one of familiarity for each language.
+
+    Logits are the bucket's embedding times the softmax weights, familiarity is
+    the logarithm of the share of a language's texts that have the bucket; a
+    text's own are the means over its n-grams.
+    """
 
     languages: list[str]
-    logits: np.ndarray
+    table: np.ndarray
     bias: np.ndarray
     temperature: float
-    least_score: float
+    least_familiar: float
 
-    def scores(self, text: str | None) -> np.ndarray | None:
-        """Calibrated probability per language from the whole text; None without letters."""
-        total, count = np.zeros(len(self.languages)), 0
+    def judge(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, its calibrated probability, and whether the whole text is familiar enough in it."""
+        total, count = np.zeros(self.table.shape[1]), 0
         for at in range(0, len(text or ""), PIECE):  # bounds memory for very long texts
             buckets = subwords(text[at : at + PIECE])
-            total += self.logits[buckets].sum(axis=0, dtype=np.float64)
+            total += self.table[buckets].sum(axis=0, dtype=np.float64)
             count += len(buckets)
-        return softmax((total / count + self.bias) / self.temperature) if count else None
+        if not count:
+            return UNKNOWN, 0.0, False
+        logits, familiar = np.split(total / count, 2)
+        scores = softmax((logits + self.bias) / self.temperature)
+        top = int(scores.argmax())
+        return self.languages[top], float(scores[top]), bool(familiar[top] >= self.least_familiar)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -87,7 +101,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def train(texts: list[str], languages: list[str], dimensions: int = 16, epochs: int = 12, rate: float = 0.5, rejected: float = 0.0005) -> LanguageModel:
     """Fit embeddings and softmax by stochastic gradient descent; a fifth of the rows calibrates.
 
-    ``rejected`` is the share of texts in a known language that may fall below the bound for rejection.
+    ``rejected`` is the share of whole, rightly identified texts in a known language that may fall below the
+    bound for rejection.  Excerpts do not count for it, as a few words can be unfamiliar in any language.
     Texts are learnt whole and as a short excerpt, so that single lines are known too.
     """
     names = sorted(set(languages))
@@ -97,16 +112,16 @@ def train(texts: list[str], languages: list[str], dimensions: int = 16, epochs:
     for i, (text, name) in enumerate(zip(texts, languages, strict=True)):
         words = text.split()
         begin = int(random.integers(0, max(1, len(words) - 8)))
-        for part in (text[:PIECE], " ".join(words[begin : begin + int(random.integers(1, 9))])):
+        for whole, part in ((True, text[:PIECE]), (False, " ".join(words[begin : begin + int(random.integers(1, 9))]))):
             if len(found := subwords(part)):
-                rows.append((*np.unique(found, return_counts=True), target[name], i % 5 == 0))
+                rows.append((*np.unique(found, return_counts=True), target[name], i % 5 == 0, whole))
     table = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
     weights, bias = np.zeros((dimensions, len(names)), np.float32), np.zeros(len(names), np.float32)
     learnt = [r for r in rows if not r[3]] or rows
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for k in random.permutation(len(learnt)):
-            buckets, counts, label, _ = learnt[k]
+            buckets, counts, label, *_ = learnt[k]
             share = (counts / counts.sum()).astype(np.float32)
             mean = share @ table[buckets]
             error = softmax(mean @ weights + bias)
@@ -122,9 +137,20 @@ def train(texts: list[str], languages: list[str], dimensions: int = 16, epochs:
     temperatures = np.geomspace(0.05, 20, 60)
     losses = [-np.log(softmax(raw / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in temperatures]
     temperature = float(temperatures[int(np.argmin(losses))])
-    best = softmax(raw / temperature).max(axis=1)
-    least = min(float(np.quantile(best, rejected)), 1.2 / len(names))
-    return LanguageModel(names, logits.astype(np.float32), bias, temperature, least)
+    familiar = _familiarity([r for r in learnt if r[4]] or learnt, len(names))
+    clear = [r for r, right in zip(kept, raw.argmax(axis=1) == labels, strict=True) if right and r[4]]
+    reached = [counts @ familiar[buckets, label] / counts.sum() for buckets, counts, label, *_ in clear]
+    least = float(np.quantile(reached, rejected)) if reached else -np.inf
+    return LanguageModel(names, np.hstack([logits, familiar]).astype(np.float32), bias, temperature, least)
+
+
+def _familiarity(rows: list[tuple], languages: int) -> np.ndarray:
+    """Logarithm of the share of each language's rows that have each bucket."""
+    having, texts = np.full((BUCKETS, languages), 0.5), np.ones(languages)
+    for buckets, _, label, *_ in rows:
+        having[buckets, label] += 1
+        texts[label] += 1
+    return np.log(having / texts)
 
 
 def fit(docs: DataFrame, per_language: int = 1500) -> LanguageModel | None:
@@ -139,20 +165,16 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add lang_pred, score (0 to 1) and accepted to every row, judged by the whole text.
 
     A text that is null or has no letter gets ``und``, score 0 and is not
-    accepted; neither is one that scores below the model's bound.  Without a
-    model every text is ``und``.  Columns of these names are replaced, other
+    accepted; neither is one whose n-grams are less familiar than the model's
+    bound, such as one in a language not learnt.  Without a model every text is
+    ``und``.  Columns of these names are replaced, other
     columns and repeated rows stay.
     """
 
     @F.arrow_udf("struct<lang_pred: string, score: double, accepted: boolean>")
     def predicted(texts: pa.Array) -> pa.Array:
-        names, best = [], []
-        for text in texts:
-            scores = model.scores(text.as_py()) if model else None
-            top = None if scores is None else int(scores.argmax())
-            names.append(UNKNOWN if top is None else model.languages[top])
-            best.append(0.0 if top is None else float(scores[top]))
-        accepted = [n != UNKNOWN and s >= model.least_score for n, s in zip(names, best, strict=True)]
+        judged = [model.judge(text.as_py()) if model else (UNKNOWN, 0.0, False) for text in texts]
+        names, best, accepted = zip(*judged, strict=True) if judged else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best, pa.float64()), pa.array(accepted, pa.bool_())], ["lang_pred", "score", "accepted"])
 
     found = docs.withColumn("_language", predicted("text"))

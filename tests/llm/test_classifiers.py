@@ -5,10 +5,11 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strataflow.llm import jobs, language_id, quality
-from strataflow.llm.samples import class_sample
+from strataflow.llm.samples import class_sample, held_out
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -21,6 +22,14 @@ def test_language_of_held_out_documents(spark, tables_dir):
     assert abs(np.mean([score for _, score in judged]) - np.mean([right for right, _ in judged])) < 0.05
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_documents_in_a_language_not_learnt_are_rejected(spark, tables_dir, left_out):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("lang is not null and text is not null")
+    found = language_id.identify(docs, language_id.fit(docs.where(F.col("lang") != left_out))).where(held_out())
+    accepted = {r.known: r.share for r in found.groupBy((F.col("lang") != left_out).alias("known")).agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert accepted[False] < 0.05 and accepted[True] > 0.97
+
+
 def test_quality_of_held_out_documents(spark, tables_dir):
     truth = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables_dir}/labels.parquet").collect()}
     got = [r for r in jobs.document_quality(spark, tables_dir).collect() if r.held_out and r.doc_id in truth]

@@ -8,11 +8,14 @@ subtracts its vector without the rest of the text.
 The vector has ``WORDS`` numbers modulo 2^62, in which any difference shows,
 and ``LANES`` numbers modulo 2^32 of which a paragraph fills one, chosen by its
 hash.  The lanes in which two fingerprints agree tell how many paragraphs differ.
+Where too many differ for that, further groups of lanes tell it, which take only
+1/4, 1/16, 1/64 ... of the paragraphs, chosen by their hash.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ from strataflow.llm.storage import bounded_literal
 
 WORDS, LANES = 3, 64
 
+#: Lanes of each group; group g takes one in 4^g paragraphs, so the last still tells millions of differing ones.
+GROUPS = (LANES, *[32] * 8)
+
 WORD, LANE = (1 << 62) - 1, (1 << 32) - 1
 
 #: Ranges of doc_id into which rows are dealt to find each one's neighbour, and rows meant for each.
@@ -34,25 +40,40 @@ def paragraphs(text: Column) -> Column:
 
 def _masks() -> Column:
     """What each number of a fingerprint is taken modulo, less one; the first is a plain count."""
-    return F.concat(F.array_repeat(F.lit(WORD), 1 + WORDS), F.array_repeat(F.lit(LANE), LANES))
+    return F.concat(F.array_repeat(F.lit(WORD), 1 + WORDS), F.array_repeat(F.lit(LANE), sum(GROUPS)))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def multiset_hash(items: Column) -> Column:
-    """The fingerprint of an array of strings: their number, ``WORDS`` sums modulo 2^62 and ``LANES`` sums modulo 2^32."""
-    hashes = F.transform(items, lambda item: F.xxhash64(item))
+    """The fingerprint of an array of strings: their number, ``WORDS`` sums modulo 2^62 and the groups' sums modulo 2^32."""
 
     def total(values: Column, modulus: int) -> Column:
         return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: (a + b).bitwiseAND(F.lit(modulus)))
 
-    def word(k: int) -> Column:
+    def word(hashes: Column, k: int) -> Column:
         return total(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(k)).bitwiseAND(F.lit(WORD))), WORD)
 
-    def lane(number: Column) -> Column:
-        own = F.filter(hashes, lambda h: h.bitwiseAND(F.lit(LANES - 1)) == number)
-        return total(F.transform(own, lambda h: F.shiftrightunsigned(h, 32)), LANE)
+    def lanes(hashes: Column, size: int) -> Column:
+        def lane(number: Column) -> Column:
+            own = F.filter(hashes, lambda h: h.bitwiseAND(F.lit(size - 1)) == number)
+            return total(F.transform(own, lambda h: F.shiftrightunsigned(h, 32)), LANE)
+
+        none = F.array_repeat(F.lit(0).cast("bigint"), size)
+        return F.when(F.size(hashes) == 0, none).otherwise(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lane))
 
-    lanes = F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lane)
-    return F.concat(F.array(F.size(items).cast("bigint"), *[word(k) for k in range(WORDS)]), lanes)
+    def group(hashes: Column, g: int) -> Column:
+        chosen = ((1 << 2 * g) - 1) * LANES  # bits that number no lane and are in no sum
+        return _with(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(chosen)) == 0), lambda own: lanes(own, GROUPS[g]))
+
+    def whole(hashes: Column) -> Column:
+        head = F.array(F.size(hashes).cast("bigint"), *[word(hashes, k) for k in range(WORDS)])
+        return F.concat(head, lanes(hashes, LANES), *[group(hashes, g) for g in range(1, len(GROUPS))])
+
+    return _with(F.transform(items, lambda item: F.xxhash64(item)), whole)
 
 
 def inserted(fingerprint: Column, items: Column) -> Column:
@@ -70,24 +91,26 @@ def deleted(fingerprint: Column, items: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """About which share of the paragraphs of two fingerprints is common to both, 1 only for equal ones.
 
-    With d differing paragraphs a lane stays equal with probability
-    ``(1 - 1 / LANES) ** d``; solved for d, the count of equal lanes gives the
-    number of differing paragraphs among all of both documents.
+    With d differing paragraphs among those a group of n lanes takes, a lane
+    stays equal with probability ``(1 - 1 / n) ** d``; solved for d, the count
+    of equal lanes gives the number of differing paragraphs among all of both
+    documents.  The first group with an eighth of its lanes equal is used.
     """
     both = a[0] + b[0]
-    equal = F.aggregate(
-        F.slice(F.zip_with(a, b, lambda x, y: (x == y).cast("double")), 2 + WORDS, LANES), F.lit(0.0), lambda x, y: x + y
-    )
-    differing = F.greatest(F.log(equal / LANES) / math.log(1 - 1 / LANES), F.lit(1.0))
-    share = F.when(equal > 0, F.greatest((both - differing) / (both + differing), F.lit(0.0))).otherwise(0.0)
-    return F.when(a == b, 1.0).otherwise(share)
+    estimates = []
+    for g, size in enumerate(GROUPS):
+        own = [F.slice(x, 2 + WORDS + sum(GROUPS[:g]), size) for x in (a, b)]
+        equal = F.size(F.filter(F.zip_with(*own, lambda x, y: x == y), lambda same: same))
+        differing = F.greatest(F.log(equal / size) / math.log(1 - 1 / size), F.lit(1.0)) * 4**g
+        estimates.append(F.when(equal >= size // 8, F.greatest((both - differing) / (both + differing), F.lit(0.0))))
+    return F.when(a == b, 1.0).otherwise(F.coalesce(*estimates, F.lit(0.0)))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Hex digits: 16 for each of the count and the wide sums, 8 for each lane."""
+    """Hex digits: 16 for each of the count and the wide sums, 8 for each lane, without the zeros at the end."""
     head = F.transform(F.slice(fingerprint, 1, 1 + WORDS), lambda x: F.lpad(F.hex(x), 16, "0"))
-    lanes = F.transform(F.slice(fingerprint, 2 + WORDS, LANES), lambda x: F.lpad(F.hex(x), 8, "0"))
-    return F.lower(F.array_join(F.concat(head, lanes), ""))
+    lanes = F.transform(F.slice(fingerprint, 2 + WORDS, sum(GROUPS)), lambda x: F.lpad(F.hex(x), 8, "0"))
+    return F.rtrim(F.lower(F.array_join(F.concat(head, lanes), "")), F.lit("0"))
 
 
 def dealt_with_guests(rows: DataFrame) -> DataFrame:

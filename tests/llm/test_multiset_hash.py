@@ -54,3 +54,12 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     both = [multiset_hash.multiset_hash(multiset_hash.paragraphs(F.col(c))).alias(c) for c in ("a", "b")]
     got = [r[0] for r in rows.select(*both).select(multiset_hash.likeness(F.col("a"), F.col("b"))).collect()]
     assert got[0] == 1 and got[0] > got[1] > got[2] > got[3] >= 0 and abs(got[1] - 18 / 22) < 0.12
+
+
+@pytest.mark.parametrize("lines", [300, 3000, 60_000])
+def test_likeness_of_long_texts_with_an_edited_third(spark, lines):
+    """Made-up lines, of which two thirds are common to both texts."""
+    rows = spark.range(1).select(*[F.transform(F.sequence(F.lit(at), F.lit(at + lines - 1)), lambda k: k.cast("string")).alias(c) for c, at in (("a", 0), ("b", lines // 3), ("c", lines))])
+    v = rows.select(*[multiset_hash.multiset_hash(F.col(c)).alias(c) for c in "abc"])
+    near, far = v.select(multiset_hash.likeness(F.col("a"), F.col("b")), multiset_hash.likeness(F.col("a"), F.col("c"))).first()
+    assert abs(near - 0.5) < 0.2 and far < 0.2

@@ -1,7 +1,7 @@
 """Main text of web pages, with each site's template found by counting element subtrees.
 
-Every element's subtree has a hash.  A subtree that recurs on many pages of one
-host belongs to the site's template and is deleted, as are elements whose name,
+Every element's subtree has a hash.  A subtree that recurs on pages of one host
+with many different texts belongs to the site's template and is deleted, as are elements whose name,
 role or class says that they are no part of an article.  The text of what is
 left of the article, or of the body where no article is marked, is the result.
 """
@@ -194,44 +194,54 @@ def _outermost(root: Element, name: str, dropped) -> list[Element]:
     return found
 
 
-def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """(host, subtree) of the subtrees that recur on many pages of a host; pages need page_id, host and html.
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """(host, page, content, subtrees) of each host's different pages, from host and html.
 
-    Each page counts a subtree once, and counts are summed before the shuffle.
+    ``page`` is a hash of the html, ``content`` one of the main text with no
+    template known, which copies of a page share, ``subtrees`` what may be template.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def subtrees(pages: pa.Array) -> pa.Array:
-        return pa.array([sorted(template_candidates(parse(p.as_py() or ""))) for p in pages], pa.list_(pa.int64()))
+    @F.arrow_udf("struct<content: bigint, subtrees: array<bigint>>")
+    def read(pages: pa.Array) -> pa.Array:
+        contents, subtrees = [], []
+        for page in pages:
+            root = parse(page.as_py() or "")
+            text = main_text(root).encode("utf-8", "surrogatepass")
+            contents.append(int.from_bytes(xxhash.xxh64_digest(text), "little", signed=True))
+            subtrees.append(sorted(template_candidates(root)))
+        return pa.StructArray.from_arrays([pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))], ["content", "subtrees"])
 
-    found = pages.select("host", F.explode(subtrees("html")).alias("subtree")).groupBy("host", "subtree").count()
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    many = F.greatest(F.lit(least_pages), F.ceil(F.col("pages") * least_share))
-    return found.where(F.col("count") >= least_pages).join(sizes, "host").where(F.col("count") >= many).select("host", "subtree")
+    found = pages.select("host", F.xxhash64("html").alias("page"), read("html").alias("read"))
+    return found.select("host", "page", "read.*").dropDuplicates(["host", "page"])
+
+
+def page_templates(subtrees: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+    """(host, page, template): which of a page's own subtrees stand beside many different contents of its host."""
+    each = subtrees.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
+    counts = each.groupBy("host", "subtree").agg(F.count_distinct("content").alias("contents"))
+    sizes = subtrees.groupBy("host").agg(F.count_distinct("content").alias("all"))
+    many = F.greatest(F.lit(least_pages), F.ceil(F.col("all") * least_share))
+    templates = counts.join(sizes, "host").where(F.col("contents") >= many).select("host", "subtree")
+    return each.join(templates, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.01) -> DataFrame:
     """Return (page_id, url, text, n_chars) for every page: its main text, from the whole html.
 
-    A subtree on at least ``least_pages`` pages and ``least_share`` of a host's
-    pages is template.  Character references are decoded, white space inside a
-    block becomes one space, blocks are joined by one space in page order.  A
-    null or empty html, or a page with nothing but template, gives an empty
-    text.  Repeated rows stay; other columns are not read.
+    A subtree on pages of a host with at least ``least_pages`` different texts,
+    and ``least_share`` of the host's texts, is template; copies of one page count
+    once.  Character references are decoded, white space inside a block becomes
+    one space, blocks are joined by one space in page order.  A null or empty
+    html, or a page with nothing but template, gives an empty text.  Repeated
+    rows stay; other columns are not read.
     """
-    parts = with_url_parts(pages.select("page_id", "url", "html")).drop("path")
-    templates = site_templates(parts, least_pages, least_share)
-    # a host has at most 1 / least_share times as many of them as a page has elements
-    by_host = saved(templates.groupBy("host").agg(F.collect_set("subtree").alias("template")), "site_templates")
+    parts = with_url_parts(pages.select("page_id", "url", "html")).drop("path").withColumn("page", F.xxhash64("html"))
+    templates = page_templates(saved(page_subtrees(parts), "page_subtrees"), least_pages, least_share)
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, template: pa.Array) -> pa.Array:
-        known, last, found = frozenset(), None, []
-        for page, own in zip(pages, template, strict=True):
-            if last is None or own != last:
-                known, last = frozenset(own.as_py() or ()), own
-            found.append(main_text(parse(page.as_py() or ""), known))
+        found = [main_text(parse(page.as_py() or ""), frozenset(own.as_py() or ())) for page, own in zip(pages, template, strict=True)]
         return pa.array(found, pa.string())
 
-    result = parts.join(by_host, "host", "left").select("page_id", "url", text("html", "template").alias("text"))
+    result = parts.join(templates, ["host", "page"], "left").select("page_id", "url", text("html", "template").alias("text"))
     return result.withColumn("n_chars", F.char_length("text").cast("bigint"))

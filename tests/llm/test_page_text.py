@@ -49,5 +49,18 @@ def test_repeated_paragraphs_of_articles_stay(spark):
     assert {r.text for r in page_text.extract_text(pages).collect()} == {"Licence line."}
 
 
+def extracted(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    return {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+
+
+def test_text_of_copied_pages_stays(spark):
+    """One made-up story under many addresses of a site, in a box, with and without a marked article."""
+    story = "<div><section><p>The same story.</p></section></div>"
+    rows = [(k, f"http://a.example/{k}", f"<nav>{k}</nav>{story}") for k in range(30)]
+    rows += [(k, f"http://b.example/{k}", f"<article>{story}</article>") for k in range(30, 60)]
+    assert set(extracted(spark, rows).values()) == {"The same story."}
+
+
 def test_no_pages(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []

@@ -215,28 +215,26 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
     return found.select("host", "page", "read.*").dropDuplicates(["host", "page"])
 
 
-def page_templates(subtrees: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """(host, page, template): which of a page's own subtrees stand beside many different contents of its host."""
+def page_templates(subtrees: DataFrame, least_pages: int) -> DataFrame:
+    """(host, page, template): which of a page's own subtrees stand beside ``least_pages`` different contents of its host."""
     each = subtrees.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
     counts = each.groupBy("host", "subtree").agg(F.count_distinct("content").alias("contents"))
-    sizes = subtrees.groupBy("host").agg(F.count_distinct("content").alias("all"))
-    many = F.greatest(F.lit(least_pages), F.ceil(F.col("all") * least_share))
-    templates = counts.join(sizes, "host").where(F.col("contents") >= many).select("host", "subtree")
+    templates = counts.where(F.col("contents") >= least_pages).select("host", "subtree")
     return each.join(templates, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
 
-def extract_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.01) -> DataFrame:
+def extract_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """Return (page_id, url, text, n_chars) for every page: its main text, from the whole html.
 
-    A subtree on pages of a host with at least ``least_pages`` different texts,
-    and ``least_share`` of the host's texts, is template; copies of one page count
+    A subtree on pages of a host with at least ``least_pages`` different texts
+    is template, however many pages the host has; copies of one page count
     once.  Character references are decoded, white space inside a block becomes
     one space, blocks are joined by one space in page order.  A null or empty
     html, or a page with nothing but template, gives an empty text.  Repeated
     rows stay; other columns are not read.
     """
     parts = with_url_parts(pages.select("page_id", "url", "html")).drop("path").withColumn("page", F.xxhash64("html"))
-    templates = page_templates(saved(page_subtrees(parts), "page_subtrees"), least_pages, least_share)
+    templates = page_templates(saved(page_subtrees(parts), "page_subtrees"), least_pages)
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, template: pa.Array) -> pa.Array:

@@ -62,5 +62,11 @@ def test_text_of_copied_pages_stays(spark):
     assert set(extracted(spark, rows).values()) == {"The same story."}
 
 
+def test_a_box_on_few_pages_of_a_large_site_is_template(spark):
+    box = "<div>Call us</div>"
+    rows = [(k, f"http://a.example/{k}", f"{box if k < 12 else ''}<p>Story {k}</p>") for k in range(1500)]
+    assert extracted(spark, rows) == {k: f"Story {k}" for k in range(1500)}
+
+
 def test_no_pages(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []

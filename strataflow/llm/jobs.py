@@ -1,12 +1,13 @@
 """The text operators applied to whole stored tables, each a function of (spark, tables_dir).
 
 ``documents`` has doc_id, text, lang and source; ``pages`` page_id, url and html;
-``benchmark`` item_id and text; ``labels`` doc_id and quality.  Tokenizer files are
-found in the folder that TOKENIZER_DIR names.
+``benchmark`` item_id and text; ``labels`` doc_id and quality; ``embeddings`` vec_id,
+embedding and label.  Tokenizer files are found in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 
 from strataflow.llm import (
     language_id,
+    line_dedup,
     multiset_hash,
     packing,
     page_text,
+    periodic_runs,
     phrase_index,
     quality,
     sharding,
     simhash,
     token_files,
     url_rules,
+    vector_codes,
 )
 from strataflow.llm.samples import held_out
 from strataflow.session import run_folder
@@ -115,3 +119,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = language_id.identify(docs.select("doc_id", "text"), language_id.fit(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as eight codebook numbers, with what the codes lose, by vector and by label."""
+    found = vector_codes.encode(_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda k: F.lpad(F.lower(F.hex(k)), 2, "0")), "")
+    coded = vector_codes.with_label_error(found.codes)
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document stand in an earlier one too, and a digest of the lines it keeps."""
+    docs = _table(spark, tables_dir, "documents")
+    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def self_repeating_passages(docs: DataFrame) -> DataFrame:
+    """Per document: its self-repeating passages, the one repeated most often, and digests of all and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r.getField(c).cast("string") for c in ("start", "length", "period")]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.floor(F.col("strongest.length") * 1000 / F.col("strongest.period")).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -1,68 +1,62 @@
-"""Row-multiset comparison of a Spark result with an expected pandas frame."""
+"""Row-multiset comparison of a Spark result with expected rows, as plain Python values."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
+
+class Rows(NamedTuple):
+    """Column names and rows; nulls are None and stay apart from NaN."""
+
+    columns: list[str]
+    values: list[tuple]
+
+    def mapped(self, column: str, change: Callable) -> Rows:
+        """The rows with ``change`` applied to every value of ``column``."""
+        at = self.columns.index(column)
+        return Rows(self.columns, [(*r[:at], change(r[at]), *r[at + 1 :]) for r in self.values])
+
+
+def spark_rows(df) -> Rows:
+    return Rows(df.columns, [tuple(r) for r in df.collect()])
+
+
+def sql_rows(con, sql: str) -> Rows:
+    result = con.execute(sql)
+    return Rows([d[0] for d in result.description], result.fetchall())
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
-        return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.12g}")
-    if isinstance(v, np.floating):
-        return _norm(float(v))
-    if isinstance(v, np.integer):
-        return int(v)
-    if isinstance(v, (np.ndarray, list, tuple)):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
-        return v.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
-    if isinstance(v, dt.date):
-        return dt.datetime(v.year, v.month, v.day)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
     return v
 
 
-def rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def multiset(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows with rounded numbers, in an order that depends on their values alone."""
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False) -> None:
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+def assert_same_rows(actual: Rows, expected: Rows, ordered: bool = False) -> None:
+    assert actual.columns == expected.columns
     if ordered:
-        a = [tuple(_norm(v) for v in r) for r in actual.itertuples(index=False, name=None)]
-        e = [tuple(_norm(v) for v in r) for r in expected.itertuples(index=False, name=None)]
+        a, e = ([tuple(_norm(v) for v in r) for r in rows.values] for rows in (actual, expected))
     else:
-        a, e = rows(actual), rows(expected)
+        a, e = multiset(actual.values), multiset(expected.values)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     bad = [(x, y) for x, y in zip(a, e) if x != y]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
 
 
-def spark_rows(df) -> pd.DataFrame:
-    """Collect a Spark DataFrame as pandas with dates as ``datetime.date`` objects."""
-    return pd.DataFrame([r.asDict(recursive=True).values() for r in df.collect()], columns=df.columns)
-
-
 def plan_text(df) -> str:
     """The formatted physical plan of ``df``, as ``explain`` prints it."""
     import contextlib

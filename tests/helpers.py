@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import assert_same_rows, spark_rows, sql_rows
 
 
 def check(df, con, sql: str, ordered: bool = False) -> int:
     actual = spark_rows(df)
-    expected = con.execute(sql).df()
-    assert_same_rows(actual, expected, ordered=ordered)
-    return len(actual)
+    assert_same_rows(actual, sql_rows(con, sql), ordered=ordered)
+    return len(actual.values)

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from strataflow.plans import bronze
-from tests.compare import spark_rows
+from tests.compare import assert_same_rows, plan_text, spark_rows, sql_rows
 from tests.conftest import duck
 from tests.helpers import check
 
@@ -38,15 +38,15 @@ def test_unparseable_covers_every_problem(spark, tables_dir):
     assert {"empty", "invalid_json", "no_market_data", "missing_measure", "bad_date"} <= problems
 
 
+def _same_json(text):
+    return None if text is None else json.dumps(json.loads(text), sort_keys=True)
+
+
 def test_null_rows_match_sql_with_payload_as_json(spark, tables_dir, con):
     actual = spark_rows(bronze.bronze_null_rows(spark, tables_dir))
-    expected = con.execute(bronze.BRONZE_NULL_ROWS_SQL).df()
-    for frame in (actual, expected):
-        frame["payload"] = frame["payload"].map(lambda p: None if p is None else json.dumps(json.loads(p), sort_keys=True))
-    from tests.compare import assert_same_rows
-
-    assert_same_rows(actual, expected)
-    assert len(actual) > 0
+    expected = sql_rows(con, bronze.BRONZE_NULL_ROWS_SQL)
+    assert_same_rows(actual.mapped("payload", _same_json), expected.mapped("payload", _same_json))
+    assert actual.values
 
 
 def test_bronze_stage_view_is_queryable(spark, tables_dir):
@@ -88,8 +88,6 @@ def test_approx_keys_within_five_percent(spark, tables_dir, con):
 def test_current_objects_ship_no_body_through_the_shuffle(spark, tables_dir):
     from strataflow.operators import current
     from strataflow.sources import tables
-    from tests.compare import plan_text
-
     plan = plan_text(current.current_objects(tables.landed_objects(spark, tables_dir)))
     assert "partial_max" in plan
     exchanges = [block for block in plan.split("\n\n") if ") Exchange" in block]
@@ -99,15 +97,10 @@ def test_current_objects_ship_no_body_through_the_shuffle(spark, tables_dir):
 
 
 def test_bronze_stage_rows_match_sql(spark, tables_dir, con):
-    from tests.compare import assert_same_rows
-
     actual = spark_rows(bronze.bronze_stage(spark, tables_dir).drop("ingested_at"))
     sql = "WITH " + bronze._CURRENT_SQL + """
 SELECT coin_id, as_of_date, price_usd, market_cap_usd, volume_usd,
        CASE WHEN md IS NULL OR json_type(md) = 'NULL' THEN NULL ELSE CAST(md AS VARCHAR) END AS payload
 FROM typed WHERE NOT is_empty
 """
-    expected = con.execute(sql).df()
-    for frame in (actual, expected):
-        frame["payload"] = frame["payload"].map(lambda p: None if p is None else json.dumps(json.loads(p), sort_keys=True))
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual.mapped("payload", _same_json), sql_rows(con, sql).mapped("payload", _same_json))

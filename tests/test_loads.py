@@ -12,7 +12,7 @@ from strataflow.operators import incremental, stages
 from strataflow.plans import loads, pipeline
 from strataflow.sources import gold as gold_store
 from strataflow.sources import tables
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import Rows, assert_same_rows, spark_rows, sql_rows
 from tests.helpers import check
 
 
@@ -100,7 +100,7 @@ FROM old WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.coin_id = old.pc AND f.
 UNION ALL SELECT * FROM fresh
 """
     )
-    return con.execute(sql).df()
+    return sql_rows(con, sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -221,10 +221,7 @@ def test_replay_matches_day_by_day_loads(spark, scale):
             "spark.sql.session.timeZone"))).collect()
     ]
     want = _replay_by_hand(gold_rows, silver_rows, first, last)
-    import pandas as pd
-
-    expected = pd.DataFrame(want, columns=list(stages.GOLD_COLUMNS))
-    assert_same_rows(spark_rows(got), expected)
+    assert_same_rows(spark_rows(got), Rows(list(stages.GOLD_COLUMNS), want))
 
 
 def test_replay_with_null_coins(spark):

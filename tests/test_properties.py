@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from strataflow.operators import incremental
-from tests.compare import rows
+from tests.compare import multiset
 
 GOLD = "coin_id string, as_of_date date, price_usd double, market_cap_usd double, volume_usd double"
 BASE = dt.date(2026, 1, 1)
@@ -26,9 +26,7 @@ def _frame(spark, data):
 
 
 def _multiset(df):
-    import pandas as pd
-
-    return rows(pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns))
+    return multiset(df.collect())
 
 
 @SETTINGS

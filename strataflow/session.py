@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,7 +29,27 @@ def build_session(master: str | None = None, app_name: str = "strataflow", **con
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    send_package(spark)
+    return spark
+
+
+_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers import it; once per application.
+
+    Jobs do this when they read their tables, so it need not be installed on the cluster.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _sent_to:
+        package = os.path.dirname(os.path.abspath(__file__))
+        # only the driver reads this file; Spark passes it on
+        archive = os.path.join(tempfile.mkdtemp(prefix="strataflow-package-"), "strataflow")
+        root, name = os.path.split(package)
+        context.addPyFile(shutil.make_archive(archive, "zip", root, name))
+        _sent_to.add(context.applicationId)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from strataflow.session import send_package
+
 LANDED_OBJECTS = T.StructType(
     [
         T.StructField("landing_id", T.LongType()),
@@ -75,6 +77,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root`` with its declared schema."""
+    send_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

@@ -3,6 +3,7 @@
     python -m strataflow list
     python -m strataflow run JOB TABLES_DIR [--show N] [--output DIR]
     python -m strataflow load TABLES_DIR STORE [--seed] [--today DAY] [--fresh-until DAY]   # exit 1 if a gate failed
+    python -m strataflow compact STORE        # silver with one row per coin and day in few files
     python -m strataflow lint TABLES_DIR      # exit 1 on findings or no contract file
 """
 
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--seed", action="store_true", help="first fill both stores from silver_files and gold_metrics")
     load.add_argument("--today", type=dt.date.fromisoformat)
     load.add_argument("--fresh-until", type=dt.date.fromisoformat, help="fail unless gold reaches this day")
+    compact = sub.add_parser("compact")
+    compact.add_argument("store", help="folder of the stores")
     lint = sub.add_parser("lint")
     lint.add_argument("tables_dir")
     args = parser.parse_args(argv)
@@ -70,6 +73,14 @@ def main(argv: list[str] | None = None) -> int:
         print("contract validation passed")
         return 0
 
+    if args.command == "compact":
+        from strataflow.plans.pipeline import Layout
+        from strataflow.sources import silver as silver_store
+
+        kept = silver_store.compact(spark, Layout(args.store).silver)
+        print(f"{kept.count()} silver rows")
+        return 0
+
     if args.command == "load":
         return _load(spark, args)
 
@@ -90,7 +101,7 @@ def _load(spark, args: argparse.Namespace) -> int:
     from strataflow.plans import pipeline
     from strataflow.sources import tables
 
-    layout = pipeline.Layout(args.store, silver_by_day=True)
+    layout = pipeline.Layout(args.store)
     if args.seed:
         pipeline.seed_silver(tables.silver_files(spark, args.tables_dir), layout)
         pipeline.seed_gold(tables.gold_metrics(spark, args.tables_dir), layout)

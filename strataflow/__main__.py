@@ -4,6 +4,7 @@
     python -m strataflow run JOB TABLES_DIR [--show N] [--output DIR]
     python -m strataflow load TABLES_DIR STORE [--seed] [--today DAY] [--fresh-until DAY]   # exit 1 if a gate failed
     python -m strataflow compact STORE        # silver with one row per coin and day in few files
+    python -m strataflow enforce TABLES_DIR   # exit 1 if stored data break a declared rule
     python -m strataflow lint TABLES_DIR      # exit 1 on findings or no contract file
 """
 
@@ -14,9 +15,9 @@ import datetime as dt
 import inspect
 import sys
 
-from strataflow.plans import bronze, contracts, gold, loads, operations, planning, reconcile, silver, streams
+from strataflow.plans import bronze, contracts, gold, history, loads, market, operations, planning, reconcile, silver, streams
 
-_MODULES = (bronze, silver, gold, reconcile, planning, contracts, operations, loads, streams)
+_MODULES = (bronze, silver, gold, reconcile, planning, contracts, operations, history, market, loads, streams)
 
 
 def jobs() -> dict:
@@ -49,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--fresh-until", type=dt.date.fromisoformat, help="fail unless gold reaches this day")
     compact = sub.add_parser("compact")
     compact.add_argument("store", help="folder of the stores")
+    enforce = sub.add_parser("enforce")
+    enforce.add_argument("tables_dir")
     lint = sub.add_parser("lint")
     lint.add_argument("tables_dir")
     args = parser.parse_args(argv)
@@ -73,6 +76,16 @@ def main(argv: list[str] | None = None) -> int:
         print("contract validation passed")
         return 0
 
+    if args.command == "enforce":
+        from strataflow.operators.contract_rules import ContractBroken
+
+        try:
+            contracts.contract_enforcement(spark, args.tables_dir, fail=True)
+        except ContractBroken as err:
+            print(err)
+            return 1
+        return 0
+
     if args.command == "compact":
         from strataflow.plans.pipeline import Layout
         from strataflow.sources import silver as silver_store

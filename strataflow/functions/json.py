@@ -29,7 +29,10 @@ MEASURES = (
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A JSON number; casts alone would also take "NaN", "Infinity" and "12d".
-_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+
+# A body in which the member may hold a string: its text would look like that of an object.
+_STRING_MEMBER = r'"market_data"\s*:\s*"'
 
 _DOCUMENT = "array<struct<market_data:string>>"
 _MARKET_DATA = ", ".join(f"{member} struct<usd:string>" for _, member in MEASURES)
@@ -40,7 +43,10 @@ def _number(text: Column) -> Column:
 
 
 def with_document(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns plus ``is_empty, valid, market_data`` parsed from ``body``.
+    """``keep`` columns plus ``is_empty, valid, has_market_data, market_data`` parsed from ``body``.
+
+    ``market_data`` is the member as JSON text, null for a JSON null;
+    ``has_market_data`` tells whether the body has the member at all.
 
     The body is parsed once: the parse is its own projection, and the flags
     and text are read from its result in the next one (Spark keeps the two
@@ -59,11 +65,18 @@ def with_document(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ())
     not_object = F.col("_docs").isNull() & ~F.ltrim(F.col("_body")).startswith("{")
     any_value = F.when(not_object, F.size(F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit(",{}]")), "array<string>", _STRICT)) == 2)
     valid = F.coalesce(F.size("_docs") == 2, any_value, F.lit(False))
+    text = F.col("_docs").getItem(0).getField("market_data")
+    # The few bodies with a string or a null there are parsed again to tell it from an object or no member.
+    as_map = F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit(",{}]")), "array<struct<market_data:map<string,string>>>", _STRICT)
+    is_string = F.when(F.col("_body").rlike(_STRING_MEMBER), as_map.getItem(0).getField("market_data").isNull())
+    quoted = F.regexp_extract(F.to_json(F.struct(text.alias("v"))), r"(?s)^\{\"v\":(.*)\}$", 1)
+    is_null = F.when(valid & F.col("_body").contains('"market_data"'), F.array_contains(F.json_object_keys("_body"), "market_data"))
     return docs.select(
         *keep,
         "is_empty",
         valid.alias("valid"),
-        F.when(valid, F.col("_docs").getItem(0).getField("market_data")).alias("market_data"),
+        (valid & F.when(text.isNotNull(), True).otherwise(F.coalesce(is_null, F.lit(False)))).alias("has_market_data"),
+        F.when(valid, F.when(text.isNotNull() & is_string, quoted).otherwise(text)).alias("market_data"),
     )
 
 

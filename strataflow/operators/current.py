@@ -41,13 +41,13 @@ def current_objects(landed: DataFrame) -> DataFrame:
 
 
 def current_measures(landed: DataFrame) -> DataFrame:
-    """Current object per key with its measures: ``object_key, is_empty, valid, has_market_data`` and three doubles.
+    """Current object per key with its measures: ``object_key, is_empty, valid, has_market_data, has_payload`` and three doubles.
 
     Everything is read from the body before the shuffle, which then carries
     flags and numbers but no text beside the key.
     """
-    facts = with_measures(landing_facts(landed)).withColumn("has_market_data", F.col("market_data").isNotNull())
-    payload = ("is_empty", "valid", "has_market_data", "price_usd", "market_cap_usd", "volume_usd")
+    facts = with_measures(landing_facts(landed)).withColumn("has_payload", F.col("market_data").isNotNull())
+    payload = ("is_empty", "valid", "has_market_data", "has_payload", "price_usd", "market_cap_usd", "volume_usd")
     return latest_per_key(facts, payload=payload).select("object_key", *payload)
 
 

@@ -54,7 +54,7 @@ def typed_rows(current: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def measured_rows(measures: DataFrame, *extra: str) -> DataFrame:
+def measured_rows(measures: DataFrame, *extra: str | Column) -> DataFrame:
     """Keys and measures of ``current_measures`` rows, for jobs that do not need the payload's text."""
     return measures.select(
         *extra,

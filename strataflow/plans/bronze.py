@@ -165,9 +165,9 @@ WHERE coin_id IS NULL OR as_of_date IS NULL OR price_usd IS NULL OR market_cap_u
 def audit_bronze_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every check declared for the bronze stage, with failures and verdict."""
     measures = current.current_measures(tables.landed_objects(spark, tables_dir)).where(~F.col("is_empty"))
-    rows = stages.measured_rows(measures, "has_market_data").withColumn("ingested_at", stages.load_time())
+    rows = stages.measured_rows(measures, "has_payload").withColumn("ingested_at", stages.load_time())
     # the checks only ask whether there is a payload, so a flag stands for its text
-    rows = rows.withColumn("payload", F.when(F.col("has_market_data"), F.lit(True)))
+    rows = rows.withColumn("payload", F.when(F.col("has_payload"), F.lit(True)))
     return quality.audit(rows, "bronze_stage", quality.BRONZE_CHECKS)
 
 

@@ -58,10 +58,21 @@ def test_strict_json(spark):
 
 
 def test_only_numbers_are_measures(spark):
-    texts = ["NaN", "Infinity", "12d", "1.5f", "0x1", "", "1.5e3", "-2", "7"]
+    texts = ["007", "-01.5", "NaN", "Infinity", "12d", "1.5f", "0x1", "", "1.5e3", "-2", "7"]
     bodies = [(i, json.dumps({"market_data": {"current_price": {"usd": t}}})) for i, t in enumerate(texts)]
     rows = with_measures(with_document(spark.createDataFrame(bodies, "i int, body string"), keep=("i",))).orderBy("i").collect()
-    assert [r.price_usd for r in rows] == [None] * 6 + [1500.0, -2.0, 7.0]
+    assert [r.price_usd for r in rows] == [None] * 8 + [1500.0, -2.0, 7.0]
+
+
+def test_market_data_counts_only_as_an_object(spark):
+    """Made-up bodies whose member is an object, its text, another string, a null, a list or missing."""
+    priced = {"current_price": {"usd": 5}}
+    members = [{"market_data": m} for m in (priced, json.dumps(priced), 'a "quoted" text\n', None, [priced], "")] + [{"other": {"market_data": "x"}}]
+    rows = spark.createDataFrame([(i, json.dumps(m)) for i, m in enumerate(members)], "i int, body string")
+    got = with_measures(with_document(rows, keep=("i",))).orderBy("i").collect()
+    assert [r.price_usd for r in got] == [5.0] + [None] * 6
+    assert [r.has_market_data for r in got] == [True] * 6 + [False]
+    assert [r.market_data and json.loads(r.market_data) for r in got] == [m.get("market_data") for m in members]
 
 
 def test_market_data_text_is_the_same_json_value(spark):

@@ -22,7 +22,8 @@ from strataflow.llm.url_rules import with_url_parts
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NAMING = frozenset(("class", "id", "role"))
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,9 +41,15 @@ OUTSIDE_NAMES = frozenset(
     " search share sharing sidebar signup skip social sponsor sponsored subscribe widget".split()
 )
 
+#: Words that say which part of such an element a name means, as in comment-list.
+PART_NAMES = frozenset(
+    "area articles author bar block body box button buttons column container content entry footer form header heading inner item items"
+    " link links list main meta module panel posts row section site stories text thread title top wrap wrapper".split()
+)
+
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 
 #: Blocks that hold running text; inside a marked article they are never taken for template.
@@ -61,6 +68,20 @@ IMPLIED_ENDS = {
 ARTICLES = ("article", "main")
 
 
+def names_outside(names: str, in_article: bool) -> bool:
+    """Whether class, id and role mark an element that is no part of an article.
+
+    One telling word is enough around an article.  Within one, and for an
+    article itself, all words of a name must tell or mean a part, since
+    ``related-work`` can head a chapter where ``related-links`` cannot.
+    """
+    for name in names.split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if not OUTSIDE_NAMES.isdisjoint(words) and (not in_article or words <= OUTSIDE_NAMES | PART_NAMES):
+            return True
+    return False
+
+
 class Element:
     """An element with its children and texts in order; ``parts`` feeds the subtree's hash."""
 
@@ -70,11 +91,10 @@ class Element:
         self.name = name
         self.content: list[str | Element] = []
         self.parts = [f"<{name} {names}>".encode()]
-        words = set(re.split(r"[^a-z]+", names)) if names else ()
         inside = parent is not None and parent.in_article
         self.in_article = inside or name in ARTICLES
-        plain = name in ("html", "body", *ARTICLES)
-        self.outside = not plain and (name in OUTSIDE or (name == "header" and not inside) or not OUTSIDE_NAMES.isdisjoint(words))
+        named = bool(names) and name not in ("html", "body") and names_outside(names, self.in_article)
+        self.outside = named or name in OUTSIDE or (name == "header" and not inside)
         self.digest = 0
 
     def close(self, parent: Element | None) -> None:
@@ -128,7 +148,8 @@ def parse(page: str) -> Element:
             close_nearest({"p"}, {"article", "main", "div", "section", "td", "th", "li", "table", "button"})
         if name in IMPLIED_ENDS:
             close_nearest(*IMPLIED_ENDS[name])
-        names = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(match[3])).lower() if match[3] else ""
+        attributes = ATTRIBUTE.findall(match[3]) if match[3] else ()
+        names = " ".join(a or b or c for attribute, a, b, c in attributes if attribute.lower() in NAMING).lower()
         element = Element(name, names, stack[-1])
         stack[-1].content.append(element)
         if name in VOID:
@@ -161,17 +182,28 @@ def template_candidates(root: Element) -> set[int]:
 
 
 def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks joined by spaces, without template and outside elements."""
+    """The article's blocks joined by spaces, without template and outside elements.
+
+    The article is what ``article`` elements hold, or all of ``main`` where more of its text stands outside of them.
+    """
 
     def dropped(element: Element) -> bool:
         return element.outside or (element.digest in template and _may_be_template(element))
 
-    for name in ARTICLES:
-        tops = _outermost(root, name, dropped)
-        if tops:
-            break
+    articles, mains = (_outermost(root, name, dropped) for name in ARTICLES)
+    text = _text_of(articles, dropped)
+    if mains:
+        whole = _text_of(mains, dropped)
+        beside = _text_of(mains, lambda element: dropped(element) or element.name == "article") if text else whole
+        if len(beside) > len(text):
+            return whole
+    return text if articles or mains else _text_of([root], dropped)
+
+
+def _text_of(tops: list[Element], dropped) -> str:
+    """The text of elements in order, each block apart from the next by a space."""
     pieces: list[str] = []
-    for top in tops or [root]:
+    for top in tops:
         waiting: list[str | Element] = [top]
         while waiting:
             part = waiting.pop()
@@ -184,12 +216,15 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
 
 
 def _outermost(root: Element, name: str, dropped) -> list[Element]:
+    """Elements of this name that stand in no other and in nothing dropped."""
     found, waiting = [], [root]
     while waiting:
         element = waiting.pop()
+        if element is not root and dropped(element):
+            continue
         if element.name == name:
             found.append(element)
-        elif element is root or not dropped(element):
+        else:
             waiting += [c for c in reversed(element.content) if isinstance(c, Element)]
     return found
 

@@ -2,6 +2,11 @@
 
 Each stage is a function of (spark, docs, tables_dir) that returns the documents
 it keeps, with the columns of ``documents``; the last returns the sequences.
+Other columns of ``docs`` are dropped, whatever their names.  A null or empty
+text has no language, so it goes in the first stage; the later ones keep such a
+row, as one of the group of equal texts.  Every stage keeps repeated rows or drops them all,
+but for the near-duplicate stage, which leaves one.  An empty table gives an
+empty result in every stage.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from pyspark.sql import functions as F
 from strataflow.llm import language_id, packing, phrase_index, quality, simhash
 from strataflow.llm.jobs import tokenizer_file
 from strataflow.llm.storage import saved
+from strataflow.session import send_package
 from strataflow.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,9 +35,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    copies = simhash.near_duplicates(docs, shingle_length=3, distance=3).where("component_id != doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    """Keep the document with the smallest doc_id of every group of near duplicates, once if its row is repeated."""
+    found = saved(simhash.near_duplicates(docs, shingle_length=3, distance=3).select("doc_id", "component_id"), "near_duplicates")
+    kept = docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(COLUMNS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,6 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table, each to what the one before it kept."""
+    send_package(spark)
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables_dir), f"corpus_{name}")

@@ -29,7 +29,7 @@ from strataflow.llm import (
     vector_codes,
 )
 from strataflow.llm.samples import held_out
-from strataflow.session import run_folder
+from strataflow.session import run_folder, send_package
 from strataflow.sources.tables import table_path
 
 SHARDS = 40
@@ -45,6 +45,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    send_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -14,6 +14,7 @@ bound for rejecting a text.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -98,23 +99,48 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], languages: list[str], dimensions: int = 16, epochs: int = 12, rate: float = 0.5, rejected: float = 0.0005) -> LanguageModel:
+class Example(NamedTuple):
+    """How often each n-gram bucket occurs in a text of known language, or in a short excerpt of it."""
+
+    language: str
+    buckets: np.ndarray
+    counts: np.ndarray
+    calibrates: bool
+    whole: bool
+
+
+def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a whole text and how often each occurs."""
+    total = np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(text), PIECE):
+        total += np.bincount(subwords(text[at : at + PIECE]), minlength=BUCKETS)
+    found = np.flatnonzero(total)
+    return found, total[found]
+
+
+def examples(text: str, language: str, number: int) -> Iterator[Example]:
+    """The whole text and an excerpt of 1 to 8 words, so that single lines are known too.
+
+    ``number`` chooses the excerpt, and whether both calibrate the model, as a fifth do, or are learnt.
+    """
+    random, words = np.random.default_rng(number), text.split()
+    begin = int(random.integers(0, max(1, len(words) - 8)))
+    for whole, part in ((True, text), (False, " ".join(words[begin : begin + int(random.integers(1, 9))]))):
+        buckets, counts = subword_counts(part)
+        if len(buckets):
+            yield Example(language, buckets, counts, number % 5 == 0, whole)
+
+
+def train(found: list[Example], dimensions: int = 16, epochs: int = 12, rate: float = 0.5, rejected: float = 0.0005) -> LanguageModel:
     """Fit embeddings and softmax by stochastic gradient descent; a fifth of the rows calibrates.
 
     ``rejected`` is the share of whole, rightly identified texts in a known language that may fall below the
     bound for rejection.  Excerpts do not count for it, as a few words can be unfamiliar in any language.
-    Texts are learnt whole and as a short excerpt, so that single lines are known too.
     """
-    names = sorted(set(languages))
+    names = sorted({e.language for e in found})
     target = {name: k for k, name in enumerate(names)}
     random = np.random.default_rng(0)
-    rows = []
-    for i, (text, name) in enumerate(zip(texts, languages, strict=True)):
-        words = text.split()
-        begin = int(random.integers(0, max(1, len(words) - 8)))
-        for whole, part in ((True, text[:PIECE]), (False, " ".join(words[begin : begin + int(random.integers(1, 9))]))):
-            if len(found := subwords(part)):
-                rows.append((*np.unique(found, return_counts=True), target[name], i % 5 == 0, whole))
+    rows = [(e.buckets, e.counts, target[e.language], e.calibrates, e.whole) for e in found]
     table = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
     weights, bias = np.zeros((dimensions, len(names)), np.float32), np.zeros(len(names), np.float32)
     learnt = [r for r in rows if not r[3]] or rows
@@ -153,12 +179,31 @@ def _familiarity(rows: list[tuple], languages: int) -> np.ndarray:
     return np.log(having / texts)
 
 
-def fit(docs: DataFrame, per_language: int = 1500) -> LanguageModel | None:
-    """Train on about ``per_language`` labelled texts of each language, none of them held out; None if there are none."""
-    known = docs.where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    rows = class_sample(known, "lang", per_language).select("text", "lang").orderBy(F.xxhash64("doc_id")).collect()
-    rows = [r for r in rows if any(map(str.isalpha, r.text))]
-    return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
+def fit(docs: DataFrame, per_language: int = 1500, most_languages: int = 200) -> LanguageModel | None:
+    """Train on about ``per_language`` labelled texts of each language, none of them held out; None if there are none.
+
+    Texts are read whole by the tasks, which send n-gram counts of bounded size.
+    More than ``most_languages`` different languages are an error.
+    """
+    known = docs.where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    known = known.select(F.abs(F.xxhash64("doc_id") % (1 << 31)).alias("number"), "doc_id", "text", "lang")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("number", "text", "lang"))
+            found = [(number, e) for number, text, lang in zip(*columns, strict=True) for e in examples(text, lang, number)]
+            rows = [(n, e.language, e.buckets.astype("<u4").tobytes(), e.counts.astype("<u4").tobytes(), e.calibrates, e.whole) for n, e in found]
+            yield pa.RecordBatch.from_pylist([dict(zip(COUNTED.names, row, strict=True)) for row in rows], COUNTED)
+
+    schema = "number bigint, language string, buckets binary, counts binary, calibrates boolean, whole boolean"
+    rows = class_sample(known, "lang", per_language, most_languages).mapInArrow(count, schema).orderBy("number", "language", "whole").collect()
+    found = [Example(r.language, np.frombuffer(r.buckets, "<u4"), np.frombuffer(r.counts, "<u4"), r.calibrates, r.whole) for r in rows]
+    return train(found) if found else None
+
+
+COUNTED = pa.schema(
+    [("number", pa.int64()), ("language", pa.string()), ("buckets", pa.binary()), ("counts", pa.binary()), ("calibrates", pa.bool_()), ("whole", pa.bool_())]
+)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -24,7 +24,7 @@ from strataflow.llm.tokens import word_tokenizer
 from strataflow.llm.words import slices
 
 WINDOW = 2048
-TEXTS_AT_ONCE = 8 << 20
+TEXTS_AT_ONCE = 2 << 20
 
 #: A shard ends at either bound, which keeps the look-ups of very short and much repeated texts small.
 SHARD_IDS, SHARD_DOCS = 8 << 20, 1 << 14

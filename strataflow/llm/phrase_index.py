@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,24 +26,26 @@ from strataflow.llm.words import lower_words, slices
 SEGMENT_BYTES = 8 << 20
 
 #: Phrases sent to the tasks at once, in bytes of text; more of them are searched in further passes.
-BLOCK_BYTES = 32 << 20
+#: A task holds each phrase as ten numbers, so a block takes some tens of times its size there.
+BLOCK_BYTES = 1 << 20
 
 #: Places that one segment checks at once.
 PLACES = 1 << 20
 
-SEGMENTS = "doc_ids binary, doc_starts binary, terms array<binary>, term_starts binary, positions binary"
-MATCHES = "doc_id bigint, n_words bigint, begins array<bigint>, ends array<bigint>, items array<string>"
+SEGMENTS = "segment bigint, doc_ids binary, doc_starts binary, terms array<binary>, term_starts binary, positions binary"
+MATCHES = "segment bigint, place bigint, doc_id bigint, n_words bigint, begins array<bigint>, ends array<bigint>, items array<string>"
 
 
 def build_index(docs: DataFrame) -> DataFrame:
     """One row per segment, with the postings of all words of ``docs`` (doc_id, text).
 
     A document lies in one segment; null and empty texts have no words but
-    stay listed.  The arrays are little-endian: doc_ids int64, doc_starts
+    stay listed.  ``segment`` numbers the rows.  The arrays are little-endian: doc_ids int64, doc_starts
     int64 (a word number, one more than documents), term_starts int64 and positions uint32.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text", SEGMENT_BYTES):
                 words, starts = lower_words(part.column("text"))
@@ -55,9 +58,10 @@ def build_index(docs: DataFrame) -> DataFrame:
                 row = [ids.tobytes(), starts.astype(np.int64).tobytes(), coded.dictionary, term_starts.tobytes(), order.tobytes()]
                 terms = pa.ListArray.from_arrays(pa.array([0, len(row[2])], pa.int32()), row[2].cast(pa.binary()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[0]]), pa.array([row[1]]), terms, pa.array([row[3]]), pa.array([row[4]])],
-                    ["doc_ids", "doc_starts", "terms", "term_starts", "positions"],
+                    [pa.array([number]), pa.array([row[0]]), pa.array([row[1]]), terms, pa.array([row[3]]), pa.array([row[4]])],
+                    ["segment", "doc_ids", "doc_starts", "terms", "term_starts", "positions"],
                 )
+                number += 1
 
     return docs.select("doc_id", "text").mapInArrow(segments, SEGMENTS)
 
@@ -65,6 +69,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 class Segment(NamedTuple):
     """A segment's arrays; ``keys`` holds term * size + position, ascending, for all postings."""
 
+    number: int
     doc_ids: np.ndarray
     doc_starts: np.ndarray
     terms: pa.Array
@@ -85,7 +90,7 @@ def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:
             )
             positions = np.frombuffer(batch.column("positions")[i].as_py(), np.uint32)
             terms = np.repeat(np.arange(len(term_starts) - 1), np.diff(term_starts))
-            yield Segment(ids, doc_starts, batch.column("terms")[i].values, term_starts, positions, terms * len(positions) + positions)
+            yield Segment(batch.column("segment")[i].as_py(), ids, doc_starts, batch.column("terms")[i].values, term_starts, positions, terms * len(positions) + positions)
 
 
 class Phrases(NamedTuple):
@@ -200,7 +205,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str |
 
 
 def search(index: DataFrame, items: list[tuple[str | None, str | None]], window: int, near: int | None = None) -> DataFrame:
-    """Per document of the index: its words, the merged spans hit by any window of the items, and the items' names.
+    """Per document of the index, found at its segment and place: its words, the merged spans hit by any window of the items, and the items' names.
 
     ``near`` asks for proximity matches instead: every word of a window at most
     so many words from its rarest one, which is the span reported.
@@ -227,8 +232,9 @@ def search(index: DataFrame, items: list[tuple[str | None, str | None]], window:
                 spans.append((first.tolist(), last.tolist(), sorted(hit)))
             columns = [pa.array(c, t) for c, t in zip(zip(*spans, strict=True), LISTS, strict=True)] if spans else []
             if columns:
-                head = [pa.array(segment.doc_ids), pa.array(np.diff(segment.doc_starts))]
-                yield pa.RecordBatch.from_arrays(head + columns, ["doc_id", "n_words", "begins", "ends", "items"])
+                places = np.arange(len(segment.doc_ids))
+                head = [np.full(len(places), segment.number), places, segment.doc_ids, np.diff(segment.doc_starts)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, head), *columns], ["segment", "place", "doc_id", "n_words", "begins", "ends", "items"])
 
     return index.mapInArrow(matches, MATCHES)
 
@@ -244,13 +250,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     shorter item is one window, an item without words has none.  Spans are
     word numbers [begin, end), merged.  Null texts have no words.  An item
     with a null id marks words but has no name to report; repeated items count
-    once.  Without benchmark items nothing is hit.  Repeated doc_ids are an
-    error of the input and are merged only when the benchmark needs several passes.
+    once.  Without benchmark items nothing is hit.  Repeated rows and doc_ids
+    stay, each with its own result.
     """
     index = saved(build_index(docs), "phrase_index")
     passes = [search(index, items, window) for items in _blocks(benchmark, block_bytes)] or [search(index, [], window)]
     if len(passes) == 1:
-        return passes[0]
+        return passes[0].drop("segment", "place")
     found = passes[0]
     for more in passes[1:]:
         found = found.union(more)
@@ -262,7 +268,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
         return pa.StructArray.from_arrays(parts, ["begins", "ends"])
 
     lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends", "items")]
-    found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *lists)
+    found = found.groupBy("segment", "place", "doc_id").agg(F.max("n_words").alias("n_words"), *lists)
     found = found.withColumn("spans", merged("begins", "ends"))
     return found.select("doc_id", "n_words", "spans.*", F.array_sort(F.array_distinct("items")).alias("items"))
-

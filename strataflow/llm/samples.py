@@ -14,14 +14,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def class_sample(rows: DataFrame, label: str, per_class: int, most_classes: int = 200) -> DataFrame:
-    """About ``per_class`` rows of each of the ``most_classes`` commonest labels, chosen by a hash of doc_id.
+    """About ``per_class`` rows of every label, chosen by a hash of doc_id.
 
     Classes are counted first, so a rare class is taken whole and a common one
-    thinly.  Rows without a label are left out.  The sample has a fixed size
-    whatever the size of ``rows``; the same rows give the same sample.
+    thinly.  Rows without a label are left out; more than ``most_classes``
+    labels are an error.  The sample has a bounded size whatever the size of
+    ``rows``; the same rows give the same sample.
     """
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(most_classes)
-    rates = {r[0]: min(1.0, per_class / r[1]) for r in counts.collect()}
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(label).limit(most_classes + 1).collect()
+    if len(counts) > most_classes:
+        raise ValueError(f"more than {most_classes} different values of {label}")
+    rates = {r[0]: min(1.0, per_class / r[1]) for r in counts}
     if not rates:
         return rows.limit(0)
     rate = F.lit(0.0)

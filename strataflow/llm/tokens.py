@@ -17,8 +17,8 @@ PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: Without a space before other white space or the end, a text may simply be cut before each space.
 LOOSE_SPACE = re.compile(f" (?:[{SPACE}]|\\Z)")
 
-#: Distinct words remembered per worker; about 150 bytes each.
-MOST_WORDS = 1_200_000
+#: Distinct words remembered per worker; about 200 bytes each.
+MOST_WORDS = 400_000
 LONGEST_WORD = 64
 MARKS = frozenset(".,;:!?")
 

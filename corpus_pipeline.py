@@ -36,11 +36,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near duplicates, once if its row is repeated."""
-    found = saved(simhash.near_duplicates(docs, shingle_length=3, distance=3).select("doc_id", "component_id"), "near_duplicates")
-    kept = docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(COLUMNS)
+    copies = simhash.near_duplicates(docs, shingle_length=3, distance=3).where("component_id != doc_id")
+    kept = docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    # rows are together by doc_id after the join, so this moves no text again
+    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(COLUMNS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_only_passing_runs_reach_gold_and_the_command_fails(spark, tmp_path, cap
 
     good = spark.createDataFrame(tables["run_requests"][0][:1], RUNS)
     objects = spark.createDataFrame(landed, LANDED)
-    layout = pipeline.Layout(store, silver_by_day=True)
+    layout = pipeline.Layout(store)
     again = pipeline.load_landed_runs(spark, good, objects, layout, "again", TODAY, fresh_until=days[0])
     row = again.report.first()
     assert again.problems == []

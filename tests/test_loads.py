@@ -255,6 +255,25 @@ def test_schema_changes_are_reported(spark, layout):
     assert gold_store.schema_of(spark, layout.gold)["price_usd"].dataType.simpleString() == "bigint"
 
 
+def test_a_rerun_restores_a_table_half_replaced(spark, layout, monkeypatch):
+    """The run stops when the old table is gone and nothing of the new one is there."""
+    pipeline.seed_gold(spark.createDataFrame([("a", _d("2026-01-01"), 1.0, 1.0, 1.0)], GOLD), layout)
+    batch = spark.createDataFrame([("b", _d("2026-01-02"), 2)], "coin_id string, as_of_date date, price_usd bigint")
+    replace = gold_store.replace_table
+
+    def stopped(rows, root):
+        replace(rows.limit(0) if root == layout.gold else rows, root)
+        if root == layout.gold:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(gold_store, "replace_table", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.upsert_with_schema_sync(spark, batch, layout, "sync")
+    result = pipeline.upsert_with_schema_sync(spark, batch, layout, "sync")
+    assert sorted(map(tuple, result.table.collect())) == [("a", _d("2026-01-01"), 1), ("b", _d("2026-01-02"), 2)]
+
+
 def test_day_layout_gives_the_same_silver(spark, tables_dir, tmp_path):
     from strataflow.operators import planning
 

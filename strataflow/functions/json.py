@@ -98,3 +98,16 @@ def with_measures(df: DataFrame, market_data: str = "market_data") -> DataFrame:
         *cols,
         *[_number(F.col("_leaves").getField(member).getField("usd")).alias(name) for name, member in MEASURES],
     )
+
+
+def one_document(body: Column | str) -> Column:
+    """``body`` as a variant if it is exactly one JSON document (wrapped as in ``with_document``), else null."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit(",{}]")))
+    ends = F.try_variant_get(wrapped, "$[1]", "variant").isNotNull() & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(ends, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def string_member(document: str, name: str) -> Column:
+    """The top-level member ``name`` of a variant column if it is a JSON string, else null."""
+    member = F.try_variant_get(F.col(document), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(F.col(document), f"$.{name}", "string"))

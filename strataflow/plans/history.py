@@ -1,4 +1,4 @@
-"""Jobs over all landings of the bronze keys: corrections, prices as published, and requests for missing days."""
+"""Jobs over all landings of the bronze keys: corrections, prices as published, missing days, coin names and the fields of the responses."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strataflow.operators import history
+from strataflow.operators import history, responses
 from strataflow.sources import tables
 
 
@@ -25,6 +25,16 @@ def gap_backfill_requests(spark: SparkSession, tables_dir: str, today: dt.date |
     return history.backfill_requests(history.stored_days(tables.landed_objects(spark, tables_dir), today))
 
 
+def coin_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's name and symbol with the days they were valid, so that reports can label coins."""
+    return responses.coin_names(tables.landed_objects(spark, tables_dir))
+
+
+def payload_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and type found in the landed API responses and when each was seen, to notice a changed API early."""
+    return responses.payload_structure(tables.landed_objects(spark, tables_dir))
+
+
 _LANDINGS_CTE = """
 landings AS (
   SELECT DISTINCT ON (landing_id) landing_id, object_key, landed_at,
@@ -80,3 +90,42 @@ SELECT coin_id, as_of_date AS ds, true AS run_backfill, CAST(as_of_date - before
 FROM stored WHERE as_of_date - before > 1
 """
 )
+
+COIN_DIMENSION_SQL = """
+WITH cur AS (
+  SELECT * FROM landed_objects QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, landing_id DESC) = 1),
+named AS (
+  SELECT regexp_extract(object_key, 'coin=([^/]*)', 1) AS coin_id, object_key,
+    CASE WHEN regexp_matches(regexp_extract(object_key, 'date=([^/]*)', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(regexp_extract(object_key, 'date=([^/]*)', 1) AS DATE) END AS day,
+    CASE WHEN json_valid(body) AND json_type(body, '$.name') = 'VARCHAR' THEN json_extract_string(body, '$.name') END AS name,
+    CASE WHEN json_valid(body) AND json_type(body, '$.symbol') = 'VARCHAR' THEN json_extract_string(body, '$.symbol') END AS symbol
+  FROM cur),
+daily AS (
+  SELECT * FROM named WHERE coin_id <> '' AND day IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY coin_id, day ORDER BY object_key DESC) = 1),
+starts AS (
+  SELECT * FROM daily
+  QUALIFY (name, symbol) IS DISTINCT FROM lag((name, symbol)) OVER (PARTITION BY coin_id ORDER BY day))
+SELECT coin_id, CAST(row_number() OVER c AS INTEGER) AS version, name, symbol, day AS valid_from, lead(day) OVER c - 1 AS valid_to
+FROM starts WINDOW c AS (PARTITION BY coin_id ORDER BY day)
+"""
+
+PAYLOAD_STRUCTURE_SQL = """
+WITH RECURSIVE bodies AS (SELECT DISTINCT landing_id, landed_at, CAST(body AS JSON) AS doc FROM landed_objects WHERE json_valid(body)),
+found AS (
+  SELECT landing_id, landed_at, '' AS path, doc AS value FROM bodies
+  UNION ALL
+  SELECT landing_id, landed_at, path || '/' || step, inner_value FROM (
+    SELECT landing_id, landed_at, path, unnest(list_transform(json_keys(value), lambda k: replace(replace(k, '~', '~0'), '/', '~1'))) AS step,
+      unnest(list_transform(json_keys(value), lambda k: json_extract(value, '/' || replace(replace(k, '~', '~0'), '/', '~1')))) AS inner_value
+    FROM found WHERE json_type(value) = 'OBJECT'
+    UNION ALL
+    SELECT landing_id, landed_at, path, '*', unnest(CAST(value AS JSON[])) FROM found WHERE json_type(value) = 'ARRAY')),
+typed AS (
+  SELECT DISTINCT landing_id, landed_at, path, CASE json_type(value) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+  FROM found)
+SELECT path, type, count(*) AS landings, count(*) / (SELECT count(*) FROM bodies) AS share, min(landed_at) AS first_seen, max(landed_at) AS last_seen
+FROM typed GROUP BY path, type
+"""

@@ -87,8 +87,8 @@ def payload_structure(landed: DataFrame) -> DataFrame:
     all.  Most bodies have one of a few structures, so landings are counted per
     structure first and only those counts are spread over paths.
     """
-    found = landed.select("landing_id", "landed_at", _structure("body").alias("found")).where(F.col("found").isNotNull())
-    structures = found.dropDuplicates(["landing_id"]).groupBy("found").agg(
+    found = landed.select("landing_id", "landed_at", _structure("body").alias("found"))
+    structures = found.dropDuplicates(["landing_id"]).where(F.col("found").isNotNull()).groupBy("found").agg(
         F.count("*").alias("landings"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
     )
     entries = structures.select(F.explode("found").alias("entry"), "landings", "first", "last").groupBy("entry").agg(

@@ -28,12 +28,17 @@ PRICED = T.StructType(
 
 
 def priced_landings(landed: DataFrame) -> DataFrame:
-    """Landings with a coin, a real day and a finite price above 0, each once."""
+    """Landings with a coin, a real day and a finite price above 0, each once.
+
+    The price is tested after copies are dropped: a test before that would be moved
+    down to the table's scan and parse every body again.
+    """
     facts = with_measures(landing_facts(landed)).withColumns(
         {"coin_id": coin_segment("object_key"), "as_of_date": iso_day(date_segment("object_key"))}
     )
     priced = (F.col("price_usd") > 0) & (F.col("price_usd") < float("inf"))
-    return _once(facts.where((F.col("coin_id") != "") & F.col("as_of_date").isNotNull() & priced).select(*PRICED.names))
+    keyed = facts.where((F.col("coin_id") != "") & F.col("as_of_date").isNotNull())
+    return _once(keyed.select(*PRICED.names)).where(priced)
 
 
 def _once(landings: DataFrame) -> DataFrame:

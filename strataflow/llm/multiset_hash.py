@@ -6,10 +6,12 @@ paragraphs does not matter, and adding or removing a paragraph adds or
 subtracts its vector without the rest of the text.
 
 The vector has ``WORDS`` numbers modulo 2^62, in which any difference shows,
-and ``LANES`` numbers modulo 2^32 of which a paragraph fills one, chosen by its
-hash.  The lanes in which two fingerprints agree tell how many paragraphs differ.
+and ``LANES`` numbers modulo 2^32 for likeness.  Those take the paragraph's
+pieces, sentences or words, so that an edit leaves something in common even
+where a text has one paragraph only.  A piece fills one lane, chosen by its
+hash, and the lanes in which two fingerprints agree tell how many pieces differ.
 Where too many differ for that, further groups of lanes tell it, which take only
-1/4, 1/16, 1/64 ... of the paragraphs, chosen by their hash.
+1/4, 1/16, 1/64 ... of the pieces, chosen by their hash.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ from strataflow.llm.storage import bounded_literal
 
 WORDS, LANES = 3, 64
 
-#: Lanes of each group; group g takes one in 4^g paragraphs, so the last still tells millions of differing ones.
+#: Lanes of each group; group g takes one in 4^g pieces, so the last still tells millions of differing ones.
 GROUPS = (LANES, *[32] * 8)
 
+#: A shorter paragraph is cut into words, any other into sentences, after these marks.
+SHORT_PARAGRAPH, SENTENCE_END = 200, r"(?<=[.!?;,:]) "
+
 WORD, LANE = (1 << 62) - 1, (1 << 32) - 1
 
 #: Ranges of doc_id into which rows are dealt to find each one's neighbour, and rows meant for each.
@@ -38,6 +43,12 @@ def paragraphs(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def pieces(paragraph: Column) -> Column:
+    """What of a paragraph is compared for likeness; it depends on nothing but the paragraph."""
+    short = F.char_length(paragraph) < SHORT_PARAGRAPH
+    return F.when(short, F.split(paragraph, " ")).otherwise(F.split(paragraph, SENTENCE_END))
+
+
 def _masks() -> Column:
     """What each number of a fingerprint is taken modulo, less one; the first is a plain count."""
     return F.concat(F.array_repeat(F.lit(WORD), 1 + WORDS), F.array_repeat(F.lit(LANE), sum(GROUPS)))
@@ -49,7 +60,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def multiset_hash(items: Column) -> Column:
-    """The fingerprint of an array of strings: their number, ``WORDS`` sums modulo 2^62 and the groups' sums modulo 2^32."""
+    """The fingerprint of an array of strings: the number of their pieces, ``WORDS`` sums modulo 2^62 and the groups' sums modulo 2^32."""
 
     def total(values: Column, modulus: int) -> Column:
         return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: (a + b).bitwiseAND(F.lit(modulus)))
@@ -69,11 +80,15 @@ def multiset_hash(items: Column) -> Column:
         chosen = ((1 << 2 * g) - 1) * LANES  # bits that number no lane and are in no sum
         return _with(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(chosen)) == 0), lambda own: lanes(own, GROUPS[g]))
 
-    def whole(hashes: Column) -> Column:
-        head = F.array(F.size(hashes).cast("bigint"), *[word(hashes, k) for k in range(WORDS)])
-        return F.concat(head, lanes(hashes, LANES), *[group(hashes, g) for g in range(1, len(GROUPS))])
+    def words(hashes: Column) -> Column:
+        return F.array(*[word(hashes, k) for k in range(WORDS)])
+
+    def with_lanes(hashes: Column) -> Column:
+        count = F.array(F.size(hashes).cast("bigint"))
+        whole = _with(F.transform(items, lambda item: F.xxhash64(item)), words)
+        return F.concat(count, whole, lanes(hashes, LANES), *[group(hashes, g) for g in range(1, len(GROUPS))])
 
-    return _with(F.transform(items, lambda item: F.xxhash64(item)), whole)
+    return _with(F.transform(F.flatten(F.transform(items, pieces)), lambda piece: F.xxhash64(piece)), with_lanes)
 
 
 def inserted(fingerprint: Column, items: Column) -> Column:
@@ -89,11 +104,11 @@ def deleted(fingerprint: Column, items: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """About which share of the paragraphs of two fingerprints is common to both, 1 only for equal ones.
+    """About which share of the pieces of two fingerprints is common to both, 1 only for equal ones.
 
-    With d differing paragraphs among those a group of n lanes takes, a lane
+    With d differing pieces among those a group of n lanes takes, a lane
     stays equal with probability ``(1 - 1 / n) ** d``; solved for d, the count
-    of equal lanes gives the number of differing paragraphs among all of both
+    of equal lanes gives the number of differing pieces among all of both
     documents.  The first group with an eighth of its lanes equal is used.
     """
     both = a[0] + b[0]

@@ -63,3 +63,14 @@ def test_likeness_of_long_texts_with_an_edited_third(spark, lines):
     v = rows.select(*[multiset_hash.multiset_hash(F.col(c)).alias(c) for c in "abc"])
     near, far = v.select(multiset_hash.likeness(F.col("a"), F.col("b")), multiset_hash.likeness(F.col("a"), F.col("c"))).first()
     assert abs(near - 0.5) < 0.2 and far < 0.2
+
+
+@pytest.mark.parametrize("words", [3, 12, 60, 400])
+def test_one_paragraph_stays_like_its_edited_copy(documents, words):
+    """Texts of a single line, in sentences of ten words, against others of the same kind."""
+    def line(seed):
+        made = prose(seed, words).replace("\n", " ").split(" ")
+        return " ".join(word + "." if k % 10 == 9 else word for k, word in enumerate(made))
+
+    rows = multiset_hash.compare_edits(documents([(k, line(k)) for k in range(8)])).collect()
+    assert all(r.near_edited > max(r.near_next, 0.1) for r in rows)

@@ -20,7 +20,15 @@ LOOSE_SPACE = re.compile(f" (?:[{SPACE}]|\\Z)")
 #: Distinct words remembered per worker; about 200 bytes each.
 MOST_WORDS = 400_000
 LONGEST_WORD = 64
-MARKS = frozenset(".,;:!?")
+
+#: Words of these letters and marks are handed to the tokenizer's model directly.  Each letter or mark is normalised
+#: by itself.  There is no apostrophe, as some tokenizers split contractions, and no <, which begins their special tokens.
+LETTERS, SIGNS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", "!-&(-/:;=-@\\[-`{-~"
+PLAIN = re.compile(f"[{LETTERS}{SIGNS}]+(?:\n[{LETTERS}{SIGNS}]+)*")
+RUNS = re.compile(f"[{LETTERS}]+|[{SIGNS}]+|\n")
+
+#: What a tokenizer must treat alike in words and in whole texts, or its words are never handed over directly.
+PROBE = "A word, ÉTÉ über!? (see)\nFoo.\nBar&&& x--y [z] Straße... **ok** a_b don"
 
 
 class WordTokenizer:
@@ -34,7 +42,10 @@ class WordTokenizer:
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
         self.spaced: dict[str, bytes] = {}  # ids of a word with a space before it
-        self.marks = dict(zip(MARKS, self._encode_each(MARKS), strict=True))
+        self.ids = [np.array([k], self.kind).tobytes() for k in range(self.vocabulary)]
+        self.forms = {ord(c): self._form(c) for c in map(chr, range(256)) if c in " \n" or PLAIN.fullmatch(c)}
+        special = any(PLAIN.fullmatch(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.direct = not special and self._direct(PROBE.split(" ")) == self._encode_each([" " + w for w in PROBE.split(" ")])
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of every text followed by ``end``; null is an empty text."""
@@ -66,22 +77,42 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(list(pieces), add_special_tokens=False)
         return [np.array(f.ids, self.kind).tobytes() for f in found]
 
+    def _form(self, character: str) -> str:
+        """The character as the tokenizer's model sees it; empty if it only separates words."""
+        if self.tokenizer.normalizer:
+            character = self.tokenizer.normalizer.normalize_str(character)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(character) if self.tokenizer.pre_tokenizer else [(character, None)]
+        return "".join(piece for piece, _ in pieces)
+
+    def _direct(self, words: list[str]) -> list[bytes]:
+        """The ids of each plain word with a space before it: those of its runs of letters and of marks."""
+        model, ids, forms, spaced = self.tokenizer.model.tokenize, self.ids, self.forms, self.spaced
+        space, runs = forms[ord(" ")], {"": b""}  # a run's form is encoded once, whatever stands around it
+        encoded = []
+        for word in words:
+            lead, parts = space, []
+            for run in RUNS.findall(word):
+                form = lead + run.translate(forms)
+                if form not in runs:
+                    found = spaced.get(run) if lead == space else None
+                    runs[form] = found or b"".join([ids[token.id] for token in model(form)])
+                parts.append(runs[form])
+                lead = ""
+            encoded.append(b"".join(parts))
+        return encoded
+
     def _learn(self, new: set[str]) -> None:
-        """Encode words not seen before, many in one text, since a call costs more than a word.
-
-        No tokenizer of this kind joins a letter or digit with the mark after it, so ``word,`` needs only ``word`` and ``,``.
-        """
-        marked = [w for w in new if len(w) > 1 and w[-1] in MARKS and w[-2].isascii() and w[-2].isalnum()]
-        whole = list(new.difference(marked).union(w[:-1] for w in marked).difference(self.spaced))
-        for at in range(0, len(whole), 2000):
-            part = whole[at : at + 2000]
+        """Encode words not seen before, many in one text, since a call costs more than a word."""
+        plain = [w for w in new if len(w) <= LONGEST_WORD and PLAIN.fullmatch(w)] if self.direct else []
+        self.spaced.update(zip(plain, self._direct(plain), strict=True))
+        others = list(new.difference(plain))
+        for at in range(0, len(others), 2000):
+            part = others[at : at + 2000]
             found = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
             begins = np.cumsum([0, *(len(w) + 1 for w in part)])
             cuts = np.searchsorted([begin for begin, _ in found.offsets], begins) * self.kind.itemsize
             ids = np.array(found.ids, self.kind).tobytes()
             self.spaced.update(zip(part, map(ids.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist())), strict=True))
-        for word in marked:
-            self.spaced[word] = self.spaced[word[:-1]] + self.marks[word[-1]]
 
 
 @lru_cache(maxsize=2)

@@ -141,3 +141,15 @@ def test_pack_empty_table_and_null_texts(documents):
     assert packed(documents, []) == []
     got = packed(documents, [(k, None) for k in range(5000)])
     assert len(got) == 5000 and all(r.length == r.doc_tokens == 1 for r in got)
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_words_given_to_the_model_directly_have_the_ids_of_whole_texts(name):
+    words = word_tokenizer(path(name))
+    assert words.direct
+    # made up: every mark beside letters, contractions, special tokens, digits and letters of other scripts
+    marks = [f"word{chr(c)} {chr(c)}Word a{chr(c)}{chr(c)}b{chr(c)}\nC" for c in range(33, 256)]
+    texts = [*marks, "it's 'so' don't.\nO'Re", "<|endoftext|> a<|endoftext|>b", "x\n\ny z\n", "İstanbul ÉTÉ été å", "Ωσ ΟΔΟΣ 漢字 x2y ½a", "a" * 300]
+    ids = [f.ids for f in tokenizer(name).encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):  # the second time from remembered words
+        assert [np.frombuffer(e, words.kind)[:-1].tolist() for e in words.encode(texts, 0)] == ids

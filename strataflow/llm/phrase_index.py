@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strataflow.llm.storage import saved
 from strataflow.llm.words import lower_words, slices
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 2 << 20
 
 #: Phrases sent to the tasks at once, in bytes of text; more of them are searched in further passes.
 #: A task holds each phrase as ten numbers, so a block takes some tens of times its size there.
@@ -253,7 +253,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     once.  Without benchmark items nothing is hit.  Repeated rows and doc_ids
     stay, each with its own result.
     """
-    index = saved(build_index(docs), "phrase_index")
+    index = saved(build_index(docs), "phrase_index", rows_at_once=1)
     passes = [search(index, items, window) for items in _blocks(benchmark, block_bytes)] or [search(index, [], window)]
     if len(passes) == 1:
         return passes[0].drop("segment", "place")

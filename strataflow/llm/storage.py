@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from strataflow.session import run_folder, shared_root
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new shared folder and read back, so later steps never redo its work."""
+def saved(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back, so later steps never redo its work.
+
+    Parquet holds a row group in memory and looks at its size only every hundred rows.  For rows of
+    several MB ``rows_at_once`` is the number of rows of a group, which bounds what writing and reading hold.
+    """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    options = {"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

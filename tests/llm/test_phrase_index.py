@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from strataflow.llm import jobs, phrase_index
 from tests.llm.conftest import ODD_TEXTS, prose
@@ -98,3 +100,13 @@ def test_merged_spans():
     assert begins.tolist() == [0, 5, 9] and ends.tolist() == [4, 6, 12]
     assert len(phrase_index.cut_phrases([], 10).words) == 0
     assert phrase_index.lower_words(pa.array([], pa.string())).starts.tolist() == [0]
+
+
+def test_index_is_stored_one_segment_at_a_time(spark):
+    docs = spark.createDataFrame([(k, "word " * 500_000) for k in range(3)], "doc_id bigint, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("a", "word word")], "item_id string, text string")
+    found = phrase_index.contamination(docs, benchmark)
+    files = [pq.ParquetFile(urlparse(f).path) for f in found.inputFiles()]
+    groups = [f.metadata.row_group(k).num_rows for f in files for k in range(f.num_row_groups)]
+    assert groups == [1, 1, 1]
+    assert [(r.n_words, r.begins, r.ends) for r in found.collect()] == [(500_000, [0], [500_000])] * 3

@@ -312,3 +312,20 @@ def test_scan_planned_objects_finds_missing_and_empty(spark, tmp_path):
         "bronze/marketfeed/coin=a/date=2026-03-02/raw.json",
         "bronze/marketfeed/coin=a/date=2026-03-03/raw.json",
     ]
+
+
+def test_packed_objects_keep_their_bytes_in_few_files(spark, tmp_path):
+    layout = pipeline.Layout(str(tmp_path / "lake"), bronze_packed=True)
+    # made-up bodies: other line ends, quotes, no JSON, nothing
+    bodies = {f"bronze/coin=c{k}/raw.json": f'{{"n": {k}}}\n' for k in range(500)} | {"A b%": "\r\n\u2028{\"\\u00e9\x01", "a b%": "ü", "empty": ""}
+    landed = [(k, key, body, dt.datetime(2026, 3, 1)) for k, (key, body) in enumerate(bodies.items())]
+    pipeline.land_bronze(spark.createDataFrame(landed, tables.LANDED_OBJECTS), layout)
+    assert {r.object_key: r.body for r in pipeline.scan_bronze(spark, layout).collect()} == {k: v for k, v in bodies.items() if v}
+    assert len([f for f in os.listdir(layout.bronze) if f.endswith(".json.gz")]) <= 8
+
+
+def test_daily_prices_pack_their_objects(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "run_folder", lambda spark, job: str(tmp_path / job))
+    loads.coin_daily_prices(spark, small_dir)
+    files = sum(len(names) for _, _, names in os.walk(tmp_path / "coin_daily_prices" / "bronze"))
+    assert 0 < files < 50 < tables.landed_objects(spark, small_dir).select("object_key").distinct().count()

@@ -17,19 +17,27 @@ def current_emptiness(landed: DataFrame) -> DataFrame:
 
 def missing_objects(plan: DataFrame, landed: DataFrame) -> DataFrame:
     """Planned ``(run_id, coin_id, as_of_date)`` whose object has no landing or an empty current body."""
+    wanted = plan.select(bronze_object_key("coin_id", "as_of_date").alias("object_key")).distinct()
+    return missing_of(plan, current_emptiness(landed.join(wanted, on="object_key", how="left_semi")))
+
+
+def missing_of(plan: DataFrame, objects: DataFrame) -> DataFrame:
+    """As ``missing_objects``, given ``object_key, is_empty`` of the current objects."""
     keys = plan.select("run_id", "coin_id", "as_of_date").distinct()
     keyed = keys.withColumn("object_key", bronze_object_key("coin_id", "as_of_date"))
-    wanted = landed.join(keyed.select("object_key").distinct(), on="object_key", how="left_semi")
-    cur = current_emptiness(wanted)
-    j = keyed.join(cur, on="object_key", how="left")
+    j = keyed.join(objects.select("object_key", "is_empty"), on="object_key", how="left")
     reason = F.when(F.col("is_empty").isNull(), "missing").when(F.col("is_empty"), "empty")
     return j.select("run_id", "coin_id", "as_of_date", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def bronze_segments_present(landed: DataFrame) -> DataFrame:
     """``coin, day`` (segment texts) having a non-empty current object."""
-    cur = current_emptiness(landed).where(~F.col("is_empty"))
-    return cur.select(
+    return segments_of(current_emptiness(landed))
+
+
+def segments_of(objects: DataFrame) -> DataFrame:
+    """As ``bronze_segments_present``, given ``object_key, is_empty`` of the current objects."""
+    return objects.where(~F.col("is_empty")).select(
         coin_segment("object_key").alias("coin"), date_segment("object_key").alias("day")
     ).distinct()
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from strataflow.__main__ import main
+from strataflow.operators import current
 from strataflow.plans import loads, pipeline
+from strataflow.sources import tables
 from tests.helpers import check
 from tests.conftest import duck
 
@@ -34,14 +37,14 @@ def test_only_passing_runs_reach_gold_and_the_command_fails(spark, tmp_path, cap
     days = [dt.date(2026, 3, 8), dt.date(2026, 3, 7)]
     landed = [landing(k, "alpha", day, 2.0) for k, day in enumerate(days)]
     landed += [landing(5, "beta", days[0], 1.0), landing(6, "beta", days[1], -5.0), landing(7, "gamma", days[0], 1.0)]
-    tables = {
+    stored = {
         "run_requests": ([(k, c, TODAY, None, 2, False, STAMP) for k, c in enumerate(("alpha", "beta", "gamma"))], RUNS),
         "landed_objects": (landed, LANDED),
         "silver_files": ([("silver/marketfeed_history/coin=old/as_of_date=2026-03-01/a.parquet", "old", dt.date(2026, 3, 1), STAMP, 1.0, 1.0, 1.0, "{}")], SILVER),
         # a repeated key from earlier loads, which must not hold back the new rows
         "gold_metrics": ([("old", dt.date(2026, 1, 1), 1.0, 1.0, 1.0), ("old", dt.date(2026, 1, 1), 2.0, 1.0, 1.0)], GOLD),
     }
-    for name, (rows, schema) in tables.items():
+    for name, (rows, schema) in stored.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
     store = str(tmp_path / "store")
     assert main(["load", str(tmp_path), store, "--seed", "--today", str(TODAY)]) == 1
@@ -50,7 +53,7 @@ def test_only_passing_runs_reach_gold_and_the_command_fails(spark, tmp_path, cap
     gold = pipeline.read_gold(spark, pipeline.Layout(store)).where("as_of_date > '2026-03-05'").collect()
     assert sorted((r.coin_id, r.as_of_date) for r in gold) == [("alpha", days[1]), ("alpha", days[0])]
 
-    good = spark.createDataFrame(tables["run_requests"][0][:1], RUNS)
+    good = spark.createDataFrame(stored["run_requests"][0][:1], RUNS)
     objects = spark.createDataFrame(landed, LANDED)
     layout = pipeline.Layout(store)
     again = pipeline.load_landed_runs(spark, good, objects, layout, "again", TODAY, fresh_until=days[0])
@@ -59,3 +62,18 @@ def test_only_passing_runs_reach_gold_and_the_command_fails(spark, tmp_path, cap
     assert (row.planned, row.bronze_failures, row.silver_failures, row.failed_gate, row.backfill_complete_after) == (2, 0, 0, None, True)
     stale = pipeline.load_landed_runs(spark, good, objects, layout, "stale", TODAY, fresh_until=TODAY)
     assert stale.problems == ["gold does not reach 2026-03-10"]
+
+
+def test_no_body_is_shuffled(spark, small_dir, capsys):
+    landed = tables.landed_objects(spark, small_dir)
+    keys = landed.select("object_key").distinct()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        objects = current.planned_objects(landed, keys)
+        objects.explain(mode="formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert shuffled and not any("body" in part for part in shuffled)
+    assert sorted(map(str, objects.collect())) == sorted(map(str, current.current_objects(landed).select(objects.columns).collect()))

@@ -32,6 +32,7 @@ K1, B = 1.2, 0.75
 
 #: Terms by which documents are put in order of content.
 KEY_TERMS = 8
+KEYS_AT_ONCE = 1000
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -51,23 +52,25 @@ def encoded(docs: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
 def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A document's distinct ids and how often each occurs."""
     ids = np.sort(ids, kind="stable")
-    first = np.flatnonzero(np.append(len(ids) > 0, ids[1:] != ids[:-1]))
-    return ids[first], np.diff(np.append(first, len(ids)))
+    edges = np.ones(len(ids) + 1, bool)
+    np.not_equal(ids[1:], ids[:-1], out=edges[1:-1])
+    edges = edges.nonzero()[0]
+    return ids[edges[:-1]], edges[1:] - edges[:-1]
 
 
 def document_frequencies(tokens: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
     """In how many of all documents each id occurs; as many numbers as the vocabulary has, whatever the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, bool)
+        total, seen = np.zeros(vocabulary, np.int32), np.zeros(vocabulary, np.int32)  # of one type, which adds faster
         for batch in batches:
             for ids in batch.column("ids"):
                 ids = np.frombuffer(ids.as_py(), kind)
-                seen[ids] = True
+                seen[ids] = 1
                 total += seen
-                seen[ids] = False
+                seen[ids] = 0
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "docs"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found], pa.int64())], ["id", "docs"])
 
     totals = np.zeros(vocabulary, np.int64)
     for row in tokens.select("ids").mapInArrow(count, "id bigint, docs bigint").groupBy("id").agg(F.sum("docs").alias("docs")).collect():
@@ -80,17 +83,29 @@ def bm25(weights: np.ndarray, counts: np.ndarray, length: np.ndarray | int, mean
     return weights * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
 
 
-def content_key(ids: np.ndarray, weights: np.ndarray, shared: np.ndarray, mean_length: float) -> bytes:
-    """The document's ``KEY_TERMS`` weightiest terms that other documents have too, to be compared as bytes.
+def content_keys(rows: list[bytes], kind: str, weights: np.ndarray, shared: np.ndarray, mean_length: float) -> list[bytes]:
+    """Each document's ``KEY_TERMS`` weightiest terms that other documents have too, to be compared as bytes.
 
     Sorting by it brings documents with the same main term together, and a
     main term of very many documents is divided by the next ones.
     """
-    terms, counts = term_counts(ids[:-1])  # without the end mark
+    ids = np.frombuffer(bytearray().join(rows), kind)
+    lengths = np.array([len(row) for row in rows]) // ids.itemsize
+    marks = np.cumsum(lengths) - 1  # every document's last id is its end mark, which is no term
+    starts = marks + 1 - lengths
+    for start, mark in zip(starts.tolist(), marks.tolist(), strict=True):
+        ids[start:mark].sort(kind="stable")
+    first = np.append(True, ids[1:] != ids[:-1])
+    first[starts] = first[marks] = True
+    first = np.flatnonzero(first)
+    terms, counts = ids[first], np.diff(first, append=len(ids))
     common = shared[terms]
-    terms, counts = terms[common], counts[common]
-    order = np.argsort(-bm25(weights[terms], counts, len(ids), mean_length), kind="stable")
-    return terms[order[:KEY_TERMS]].astype(">u4").tobytes()
+    common[np.searchsorted(first, marks)] = False
+    owner = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(first, starts), append=len(first)))[common]
+    terms = terms[common]
+    order = -bm25(weights[terms], counts[common], lengths[owner], mean_length)
+    terms, cuts = terms.astype(">u4"), np.searchsorted(owner, np.arange(len(rows) + 1)).tolist()
+    return [terms[a:b][np.argsort(order[a:b], kind="stable")[:KEY_TERMS]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def by_content(tokens: DataFrame, kind: str, weights: np.ndarray, shared: np.ndarray, mean_length: float) -> DataFrame:
@@ -98,8 +113,10 @@ def by_content(tokens: DataFrame, kind: str, weights: np.ndarray, shared: np.nda
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [content_key(np.frombuffer(ids.as_py(), kind), weights, shared, mean_length) for ids in batch.column("ids")]
-            yield batch.append_column("content", pa.array(keys, pa.binary()))
+            for at in range(0, batch.num_rows, KEYS_AT_ONCE):
+                rows = batch.slice(at, KEYS_AT_ONCE)
+                keys = content_keys(rows.column("ids").to_pylist(), kind, weights, shared, mean_length)
+                yield rows.append_column("content", pa.array(keys, pa.binary()))
 
     order = ["content", "doc_id"]
     rows = tokens.select("doc_id", "ids").mapInArrow(keyed, "doc_id bigint, ids binary, content binary")
@@ -132,9 +149,9 @@ class ShardIndex:
         spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms.astype(np.int64).tolist()]
         owner = np.concatenate([self.owner[s] for s in spans])
         free = ~used[owner]
-        found, at = np.unique(owner[free], return_inverse=True)
-        scores = np.bincount(at, np.concatenate([self.score[s] for s in spans])[free])
-        return found[np.argsort(-scores, kind="stable")]
+        scores = np.bincount(owner[free], np.concatenate([self.score[s] for s in spans])[free])
+        found = np.flatnonzero(scores)  # every term adds something
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def pack_shard(docs: list[np.ndarray], index: ShardIndex, window: int, query_terms: int, offset: int = 0) -> Iterator[tuple[int, int, int, int, int]]:

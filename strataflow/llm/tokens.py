@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space as tokenizers see it, which differs from Python's by a few control characters.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -25,12 +28,24 @@ LONGEST_WORD = 64
 #: by itself.  There is no apostrophe, as some tokenizers split contractions, and no <, which begins their special tokens.
 LETTERS, SIGNS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", "!-&(-/:;=-@\\[-`{-~"
 PLAIN = re.compile(f"[{LETTERS}{SIGNS}]+(?:\n[{LETTERS}{SIGNS}]+)*")
-RUNS = re.compile(f"[{LETTERS}]+|[{SIGNS}]+|\n")
+RUNS = re.compile(f" ?[{LETTERS}]+| ?[{SIGNS}]+|\n")
 
 #: What a tokenizer must treat alike in words and in whole texts, or its words are never handed over directly.
 PROBE = "A word, ÉTÉ über!? (see)\nFoo.\nBar&&& x--y [z] Straße... **ok** a_b don"
 
 
+def numbered(values: pa.Array) -> tuple[list[str], pa.Array]:
+    """The distinct strings among ``values`` and each value's place among them."""
+    found = values.dictionary_encode()
+    return found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices
+
+
+def joined(values: Iterable[bytes], places: pa.Array, bounds: np.ndarray) -> list[bytes]:
+    """The values at ``places`` one after another, cut at ``bounds``."""
+    chosen = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(list(values), pa.binary()).take(places))
+    return pc.binary_join(chosen, b"").to_numpy(zero_copy_only=False).tolist()
+
+
 class WordTokenizer:
     """Encodes texts to little-endian ids of one width by looking up their words."""
 
@@ -49,29 +64,31 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of every text followed by ``end``; null is an empty text."""
-        starts, rows = [], []
+        starts, rests = [], []
         for text in texts:
             if text and LOOSE_SPACE.search(text):
-                pieces = PIECES.findall(text)
-                starts.append(b"".join(self._encode_each(pieces)))
-                rows.append([])
+                starts.append(b"".join(self._encode_each(PIECES.findall(text))))
+                rests.append(None)
             else:
-                first, *words = (text or "").split(" ")
+                first, space, rest = (text or "").partition(" ")
                 starts.append(first)
-                rows.append(words)
+                rests.append(rest if space else None)
         plain = [k for k, first in enumerate(starts) if isinstance(first, str)]
         for k, ids in zip(plain, self._encode_each([starts[k] for k in plain]), strict=True):
             starts[k] = ids
-        new = set().union(*rows).difference(self.spaced)
-        self._learn(new)
+        rows = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        words, places = numbered(rows.flatten())
+        found = [*map(self.spaced.get, words)]
+        unknown = [k for k, ids in enumerate(found) if ids is None]
+        new = [words[k] for k in unknown]
+        full = len(self.spaced) + len(new) > MOST_WORDS  # common words came early and stay
+        for k, word, ids in zip(unknown, new, self._learn(new), strict=True):
+            found[k] = ids
+            if not full and len(word) <= LONGEST_WORD:  # longer ones are rarely seen again, and of any size
+                self.spaced[word] = ids
+        bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0)))
         last = np.array([end], self.kind).tobytes()
-        known = self.spaced.__getitem__
-        encoded = [start + b"".join(map(known, words)) + last for start, words in zip(starts, rows, strict=True)]
-        full = len(self.spaced) > MOST_WORDS  # common words came early and stay
-        for word in new:
-            if full or len(word) > LONGEST_WORD:  # rarely seen again, and of any size
-                del self.spaced[word]
-        return encoded
+        return [start + rest + last for start, rest in zip(starts, joined(found, places, bounds), strict=True)]
 
     def _encode_each(self, pieces) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(pieces), add_special_tokens=False)
@@ -87,32 +104,31 @@ class WordTokenizer:
     def _direct(self, words: list[str]) -> list[bytes]:
         """The ids of each plain word with a space before it: those of its runs of letters and of marks."""
         model, ids, forms, spaced = self.tokenizer.model.tokenize, self.ids, self.forms, self.spaced
-        space, runs = forms[ord(" ")], {"": b""}  # a run's form is encoded once, whatever stands around it
+        runs, places = numbered(pa.array(RUNS.findall(" ".join(["", *words])), pa.large_string()))
+        known = {"": b""}  # a run's form is encoded once, whatever stands around it
         encoded = []
-        for word in words:
-            lead, parts = space, []
-            for run in RUNS.findall(word):
-                form = lead + run.translate(forms)
-                if form not in runs:
-                    found = spaced.get(run) if lead == space else None
-                    runs[form] = found or b"".join([ids[token.id] for token in model(form)])
-                parts.append(runs[form])
-                lead = ""
-            encoded.append(b"".join(parts))
-        return encoded
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode words not seen before, many in one text, since a call costs more than a word."""
+        for run in runs:
+            form = run.translate(forms)
+            if form not in known:
+                found = spaced.get(run[1:]) if run[0] == " " else None
+                known[form] = found or b"".join([ids[token.id] for token in model(form)])
+            encoded.append(known[form])
+        leads = np.array([run[0] == " " for run in runs], bool)[places]
+        return joined(encoded, places, np.append(np.flatnonzero(leads), len(leads)))
+
+    def _learn(self, new: list[str]) -> list[bytes]:
+        """The ids of words not seen before, many in one text, since a call costs more than a word."""
         plain = [w for w in new if len(w) <= LONGEST_WORD and PLAIN.fullmatch(w)] if self.direct else []
-        self.spaced.update(zip(plain, self._direct(plain), strict=True))
-        others = list(new.difference(plain))
+        learnt = dict(zip(plain, self._direct(plain), strict=True))
+        others = [w for w in new if w not in learnt]
         for at in range(0, len(others), 2000):
             part = others[at : at + 2000]
             found = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
             begins = np.cumsum([0, *(len(w) + 1 for w in part)])
             cuts = np.searchsorted([begin for begin, _ in found.offsets], begins) * self.kind.itemsize
             ids = np.array(found.ids, self.kind).tobytes()
-            self.spaced.update(zip(part, map(ids.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist())), strict=True))
+            learnt.update(zip(part, map(ids.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist())), strict=True))
+        return [learnt[w] for w in new]
 
 
 @lru_cache(maxsize=2)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from strataflow.llm import grammar, packing, token_files
-from strataflow.llm.tokens import word_tokenizer
+from strataflow.llm.tokens import WordTokenizer, word_tokenizer
 from strataflow.session import run_folder
 from tests.llm.conftest import ODD_TEXTS, prose
 
@@ -25,6 +25,20 @@ def path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class CountedWords(dict):
+    """Remembered words that count how often they are looked up."""
+
+    looked_up = 0
+
+    def get(self, word, default=None):
+        self.looked_up += 1
+        return super().get(word, default)
+
+    def __getitem__(self, word):
+        self.looked_up += 1
+        return super().__getitem__(word)
+
+
 @lru_cache
 def tokenizer(name):
     return Tokenizer.from_file(path(name))
@@ -153,3 +167,24 @@ def test_words_given_to_the_model_directly_have_the_ids_of_whole_texts(name):
     ids = [f.ids for f in tokenizer(name).encode_batch(texts, add_special_tokens=False)]
     for _ in range(2):  # the second time from remembered words
         assert [np.frombuffer(e, words.kind)[:-1].tolist() for e in words.encode(texts, 0)] == ids
+
+
+def test_a_word_is_looked_up_once_for_many_texts():
+    words = WordTokenizer(path(FILES[1]))
+    words.spaced = CountedWords(words.spaced)
+    text = "the same few words, again and again"
+    assert {np.frombuffer(e, words.kind).tobytes() for e in words.encode([text] * 500, 1)} == {np.array(plain_ids(FILES[1], text, 1), words.kind).tobytes()}
+    assert words.spaced.looked_up < 50
+
+
+def test_content_keys_are_the_weightiest_shared_terms():
+    rng = np.random.default_rng(5)
+    docs = [np.append(rng.integers(0, 60, size), 1).astype("<u2") for size in [0, 1, 5, 200, 0, 90, 3, 0]]
+    weights, shared = rng.integers(1, 9, 60).astype(np.float32), rng.random(60) < 0.7
+    want = []
+    for ids in docs:
+        terms, counts = np.unique(ids[:-1], return_counts=True)
+        scores = {t: packing.bm25(weights[t], n, len(ids), 40.0) for t, n in zip(terms.tolist(), counts.tolist(), strict=True) if shared[t]}
+        want.append(sorted(scores, key=lambda t: (-scores[t], t))[: packing.KEY_TERMS])
+    keys = packing.content_keys([ids.tobytes() for ids in docs], "<u2", weights, shared, 40.0)
+    assert [np.frombuffer(key, ">u4").tolist() for key in keys] == want
